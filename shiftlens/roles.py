@@ -73,3 +73,16 @@ SCORE_KEYS = [
 
 LOWER_BOUND = 0.0
 UPPER_BOUND = 100.0
+
+# Numeric (int and double) columns of the profile tables other than the target,
+# in schema order. Jobs read the actual schema; this list documents it.
+NUMERIC = [
+    "application_year", "graduation_year",
+    *TECHNICAL, *SOFT,
+    "project_quality_score", "technical_interview_score", "portfolio_score",
+    "applications_sent", "interviews_attended", "hackathon_count", "hackathon_awards",
+    "internship_count", "github_repo_count", "real_client_project_count", "freelance_project_count",
+    "internship_duration_months", "github_avg_stars", "open_source_contribution_count",
+    "english_exam_score", "linkedin_profile_score", "hr_interview_score",
+    "cgpa", "attendance_rate", "age", "certification_count", "has_scholarship", "weekly_study_hours",
+]
