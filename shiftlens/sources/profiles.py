@@ -59,6 +59,12 @@ def ingest(train: DataFrame, test: DataFrame, categories: list[str] = roles.CATE
     """
     tagged = (train.withColumn(roles.SPLIT, F.lit("train"))
               .unionByName(test.withColumn(roles.SPLIT, F.lit("test")), allowMissingColumns=True))
+    return ingest_tagged(tagged, categories, key)
+
+
+def ingest_tagged(tagged: DataFrame, categories: list[str] = roles.CATEGORIES,
+                  key: str = roles.KEY) -> tuple[DataFrame, DataFrame]:
+    """``ingest`` for rows that already carry their split tag."""
     dedup = tagged.repartition(key).dropDuplicates()
     w = Window.partitionBy(key)
     marked = (dedup
