@@ -31,6 +31,13 @@ class RidgeFit:
     alpha: float
 
     def fold_prediction(self, fold: Column) -> Column:
+        if len(self.features) > 16:
+            xs = F.array(*[F.col(c).cast("double") for c in self.features])
+            coefs = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in self.coefs])
+            icpt = F.array(*[F.lit(float(v)) for v in self.intercepts])
+            b = F.element_at(coefs, fold + 1)
+            dot = F.aggregate(F.zip_with(xs, b, lambda x, c: x * c), F.lit(0.0), lambda acc, v: acc + v)
+            return F.element_at(icpt, fold + 1) + dot
         out = None
         for f in range(len(self.intercepts)):
             e = _linear(self.intercepts[f], self.coefs[f], self.features)
@@ -38,6 +45,11 @@ class RidgeFit:
         return out
 
     def mean_prediction(self) -> Column:
+        if len(self.features) > 16:
+            xs = F.array(*[F.col(c).cast("double") for c in self.features])
+            b = F.array(*[F.lit(float(v)) for v in self.coefs.mean(axis=0)])
+            return F.lit(float(np.mean(self.intercepts))) + F.aggregate(
+                F.zip_with(xs, b, lambda x, c: x * c), F.lit(0.0), lambda acc, v: acc + v)
         return _linear(float(np.mean(self.intercepts)), self.coefs.mean(axis=0), self.features)
 
 
