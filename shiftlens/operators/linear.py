@@ -68,6 +68,15 @@ _GRAM_SCHEMA = T.StructType([
 ])
 
 
+def bounded_partials(data: DataFrame, per_core: int = 2) -> DataFrame:
+    """At most ``per_core`` partitions per core of the cluster, merged without
+    a shuffle. Each partition sends one partial sum of (p + 2)^2 numbers per
+    fold, so the shuffle is bounded by the cluster size, not by the number of
+    input files."""
+    cap = max(1, per_core * data.sparkSession.sparkContext.defaultParallelism)
+    return data.coalesce(cap) if data.rdd.getNumPartitions() > cap else data
+
+
 def fold_grams(df: DataFrame, features: list[str], label: str, fold: str, k: int,
                weight: str | None = None) -> np.ndarray:
     """Weighted Gram matrices of [1, x, y] per fold, shape (k, p + 2, p + 2).
@@ -79,7 +88,7 @@ def fold_grams(df: DataFrame, features: list[str], label: str, fold: str, k: int
                                                     for i, c in enumerate(features)]
     cols += [F.col(label).cast("double").alias("_y"),
              (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w")]
-    data = df.select(*cols).dropna()
+    data = bounded_partials(df.select(*cols).dropna())
 
     def partial(batches):
         acc = {}

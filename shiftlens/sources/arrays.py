@@ -16,7 +16,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,11 +66,10 @@ def read_score_arrays(spark: SparkSession, path: str, columns: list[str], glob:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     rows = files.mapInPandas(decode, schema)
-    claims = rows.groupBy("row_pos").agg(F.count("*").alias("_n"))
-    dup = claims.filter(F.col("_n") > 1).select("row_pos", F.lit(True).alias("_dup"))
-    return (rows.join(dup, "row_pos", "left")
-            .filter(fail_if(F.col("_dup").isNotNull(), "a row position appears in two array files"))
-            .drop("_dup"))
+    claims = F.count(F.lit(1)).over(Window.partitionBy("row_pos"))
+    return (rows.withColumn("_n", claims)
+            .filter(fail_if(F.col("_n") > 1, "a row position appears in two array files"))
+            .drop("_n"))
 
 
 def attach_keys(rows: DataFrame, positions: DataFrame, key: str, pos: str = "row_pos") -> DataFrame:
