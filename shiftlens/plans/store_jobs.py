@@ -88,6 +88,38 @@ SELECT run, count(*) FILTER (WHERE p IS NOT NULL AND y IS NOT NULL) AS n,
 FROM j GROUP BY run"""
 
 
+def cohort_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored run and application year: scored rows, MSE of the clipped
+    train predictions, the year's cohort weight and the year's share of the
+    run's weighted squared error, to show which years drive the
+    shift-weighted score.
+
+    One aggregate per (run, year) with map-side combining; the per-run total
+    is a window over that small table only."""
+    t = Tables(spark, folder)
+    j = (_scored_rows(t).withColumn("p", clip(F.col("pred")))
+         .filter(F.col("p").isNotNull() & F.col("y").isNotNull())
+         .withColumn("e2", (F.col("y") - F.col("p")) * (F.col("y") - F.col("p"))))
+    per = j.groupBy("run", roles.COHORT).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("e2").alias("mse"), F.max("weight").alias("weight"),
+        F.sum(F.col("weight") * F.col("e2")).alias("_wse"))
+    total = F.sum("_wse").over(Window.partitionBy("run"))
+    return per.select("run", F.col(roles.COHORT).cast("int").alias(roles.COHORT), "n", "mse", "weight",
+                      F.try_divide(F.col("_wse"), total).alias("error_share"))
+
+
+COHORT_ERRORS_SQL = f"""{BASE_STORE},
+j AS (SELECT l.run, tr.application_year, tr.career_success_score AS y, {clip_sql('l.pred')} AS p, cw.weight
+      FROM latest l LEFT JOIN tr USING (student_id) LEFT JOIN cw USING (application_year)
+      WHERE l.split = 'train'),
+per AS (SELECT run, application_year, count(*) AS n, avg((y - p) * (y - p)) AS mse, max(weight) AS weight,
+        sum(weight * (y - p) * (y - p)) AS wse
+        FROM j WHERE p IS NOT NULL AND y IS NOT NULL GROUP BY run, application_year)
+SELECT run, CAST(application_year AS INTEGER) AS application_year, n, mse, weight,
+  CASE WHEN sum(wse) OVER (PARTITION BY run) = 0 THEN NULL ELSE wse / sum(wse) OVER (PARTITION BY run) END AS error_share
+FROM per"""
+
+
 def fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     """MSE (raw and clipped) and Pearson r per run and fold."""
     t = Tables(spark, folder)
