@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens import roles
-from shiftlens.session import broadcast_if_small
+from shiftlens.session import broadcast_if_small, cut_lineage
 from shiftlens.sources.store import fail_if
 
 
@@ -36,9 +36,11 @@ def cohort_weight_table(students: DataFrame, cohort: str = roles.COHORT) -> Data
 def attach_weights(df: DataFrame, table: DataFrame, cohort: str = roles.COHORT) -> DataFrame:
     """Join each row's cohort weight (size-checked broadcast of the cohort table).
 
-    Rows of a cohort absent from train get weight 0.
+    Rows of a cohort absent from train get weight 0. The cohort table (one
+    row per cohort) is checkpointed first, so the size check and every join
+    read the stored table instead of de-duplicating the students again.
     """
-    t = broadcast_if_small(table.select(cohort, "weight"))
+    t = broadcast_if_small(cut_lineage(df.sparkSession, table.select(cohort, "weight")))
     return df.join(t, cohort, "left").withColumn("weight", F.coalesce(F.col("weight"), F.lit(0.0)))
 
 
