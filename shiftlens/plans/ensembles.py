@@ -81,7 +81,10 @@ def blend_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_blend(spark: SparkSession, folder: str, runs: list[str] | None = None) -> DataFrame:
-    """Best 0.1-grid simplex mix of four runs by weighted MSE of the clipped mix."""
+    """Best 0.1-grid simplex mix of four runs by weighted MSE of the clipped mix.
+
+    Scored over complete cases: a train student missing a prediction of any
+    of the four runs is left out of every grid point's loss."""
     t = Tables(spark, folder)
     runs = runs or GRID_RUNS
     wide = ensemble.wide_train(store_io.load_runs(t.store, runs), runs, weighted_labels(t))
@@ -97,7 +100,8 @@ def _grid_sql():
 g AS (SELECT a / 10 AS w1, b / 10 AS w2, c / 10 AS w3, (10 - a - b - c) / 10 AS w4
       FROM range(11) t1(a), range(11) t2(b), range(11) t3(c) WHERE a + b + c <= 10),
 wide AS (SELECT student_id, {', '.join(p)} FROM latest WHERE split = 'train' GROUP BY student_id),
-m AS (SELECT wide.*, tr.career_success_score AS y, cw.weight FROM wide JOIN tr USING (student_id) JOIN cw USING (application_year))
+m AS (SELECT wide.*, tr.career_success_score AS y, cw.weight FROM wide JOIN tr USING (student_id) JOIN cw USING (application_year)
+      WHERE p1 IS NOT NULL AND p2 IS NOT NULL AND p3 IS NOT NULL AND p4 IS NOT NULL AND y IS NOT NULL)
 SELECT w1, w2, w3, w4, sum(weight * (y - {clip_sql(mix)}) ** 2) / sum(weight) AS loss
 FROM g, m GROUP BY ALL ORDER BY loss, w1 DESC, w2 DESC, w3 DESC, w4 DESC LIMIT 1"""
 
@@ -108,7 +112,10 @@ ALPHAS = [i / 20 for i in range(21)]
 
 
 def residual_alpha(spark: SparkSession, folder: str, base: str = BASE_RUN, residual: str = RESIDUAL_RUN) -> DataFrame:
-    """Weighted MSE of base + alpha * residual over 21 alphas; best flagged."""
+    """Weighted MSE of base + alpha * residual over 21 alphas; best flagged.
+
+    Scored over complete cases: a train student missing either prediction is
+    left out."""
     t = Tables(spark, folder)
     wide = ensemble.wide_train(store_io.load_runs(t.store, [base, residual]), [base, residual], weighted_labels(t))
     losses = ensemble.residual_losses(wide, base, residual, ALPHAS)
@@ -120,7 +127,8 @@ def residual_alpha(spark: SparkSession, folder: str, base: str = BASE_RUN, resid
 RESIDUAL_ALPHA_SQL = f"""{BASE_STORE},
 wide AS (SELECT student_id, max(CASE WHEN run = '{BASE_RUN}' THEN pred END) AS b,
   max(CASE WHEN run = '{RESIDUAL_RUN}' THEN pred END) AS r FROM latest WHERE split = 'train' GROUP BY 1),
-m AS (SELECT wide.*, tr.career_success_score AS y, cw.weight FROM wide JOIN tr USING (student_id) JOIN cw USING (application_year)),
+m AS (SELECT wide.*, tr.career_success_score AS y, cw.weight FROM wide JOIN tr USING (student_id) JOIN cw USING (application_year)
+      WHERE b IS NOT NULL AND r IS NOT NULL AND y IS NOT NULL),
 a AS (SELECT i / 20 AS alpha FROM range(21) t(i)),
 l AS (SELECT alpha, sum(weight * (y - b - alpha * r) ** 2) / sum(weight) AS loss FROM a, m GROUP BY alpha)
 SELECT alpha, loss, row_number() OVER (ORDER BY loss, alpha) = 1 AS best FROM l"""
