@@ -57,11 +57,10 @@ def read_score_arrays(spark: SparkSession, path: str, columns: list[str], glob:
                 arr = np.asarray(arr, dtype=np.float64).reshape(len(arr), -1)
                 if arr.shape[1] != width:
                     raise ValueError(f"{src}: {arr.shape[1]} columns, expected {width}")
-                out = pd.DataFrame(arr, columns=columns)
-                out = out.astype(object).where(~np.isnan(arr), None)
+                out = pd.DataFrame(arr, columns=columns)  # NaN arrives in Spark as NULL
                 out.insert(0, "source", src)
                 out.insert(0, "row_pos", np.arange(len(arr), dtype=np.int64) + int(found[-1]))
-                yield out.astype({c: "float64" for c in columns})
+                yield out
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))

@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shiftlens.sources import arrays
 
@@ -16,7 +17,9 @@ def test_chunks_round_trip_with_offsets(spark):
     full[4, 1] = np.nan
     for start in range(0, 23, 10):
         np.save(os.path.join(folder, f"part_v2_{start}.npy"), full[start:start + 10])
-    got = arrays.read_score_arrays(spark, folder, ["a", "b", "c"]).orderBy("row_pos").toPandas()
+    rows = arrays.read_score_arrays(spark, folder, ["a", "b", "c"])
+    assert rows.filter(F.col("b").isNull()).count() == 1 and rows.filter(F.isnan("b")).count() == 0
+    got = rows.orderBy("row_pos").toPandas()
     assert got.row_pos.tolist() == list(range(23))
     assert got.loc[4, "b"] is None or np.isnan(got.loc[4, "b"])
     mask = ~np.isnan(full)
