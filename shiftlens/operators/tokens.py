@@ -1,9 +1,10 @@
 """Token ids and attention masks from a user-supplied tokenizer.
 
-The tokenizer is a ``tokenizers`` JSON file. Its text (bounded by the
-vocabulary size, not by the data) is broadcast once and loaded once per task;
-texts are encoded in Arrow batches with ``encode_batch``. Every text becomes one or more windows of
-exactly ``max_len`` ids: the first window is the usual truncated encoding and
+The tokenizer is a ``tokenizers`` JSON file on any storage Spark can read.
+Its text (bounded by the vocabulary size, not by the data) is broadcast once
+and loaded once per task; texts are encoded in Arrow batches with
+``encode_batch``. Every text becomes one or more windows of exactly
+``max_len`` ids: the first window is the usual truncated encoding and
 later windows carry on where it stopped (overlapping by ``stride`` tokens), so
 no part of a text is dropped. A NULL text is encoded as the empty string.
 """
@@ -19,8 +20,8 @@ def token_windows(df: DataFrame, text: str, keys: list[str], tokenizer_file: str
                   stride: int = 0) -> DataFrame:
     """(keys..., window, n_windows, input_ids, attention_mask) per text window."""
     spark = df.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as fh:
-        spec = spark.sparkContext.broadcast(fh.read())
+    text_of_file = spark.read.text(tokenizer_file, wholetext=True).first()[0]
+    spec = spark.sparkContext.broadcast(text_of_file)
     key_fields = [df.schema[k] for k in keys]
     schema = T.StructType(key_fields + [
         T.StructField("window", T.IntegerType()),
