@@ -5,10 +5,10 @@ score is measured on the untouched labels of held-out rows, so the schemes are
 compared fairly with the plain model on the same folds.
 
 The learner is the tabular ridge. Ridge depends on the data only through
-Gram matrices of ``[1, x, y]``, so every inner and outer model comes from a
-few linear passes over the rows: per-fold Gram sums are computed once, a
-model that leaves out folds ``f`` and ``h`` is ``total - G_f - G_h``, and a
-changed label needs one more pass for its own cross-products.
+Gram matrices of ``[1, x, y]``, so every inner and outer model comes from
+two linear passes over the rows: per-fold Gram sums are computed once, a
+model that leaves out folds ``f`` and ``h`` is ``total - G_f - G_h``, and the
+changed labels of all folds share one more pass as extra Gram columns.
 """
 
 from __future__ import annotations
@@ -82,14 +82,20 @@ def denoised_ridge(df: DataFrame, feats: list[str], label: str, shrink: float =
     g = linear.fold_grams(train, feats, label, "fold", k)
     total = g.sum(axis=0)
     plain = _fits(feats, [linear.solve_ridge(total - g[f], alpha) for f in range(k)], alpha)
-    outer = []
+    targets = {}
     for f in range(k):
         inner = _fits(feats, [linear.solve_ridge(total - g[f] - g[h], alpha) if h != f
                               else (0.0, np.zeros(len(feats))) for h in range(k)], alpha)
-        target = F.when(F.col("fold") != f, (1.0 - shrink) * F.col(label).cast("double")
-                        + shrink * inner.fold_prediction(F.col("fold")))
-        gf = linear.fold_grams(train.withColumn("_denoised", target), feats, "_denoised", "fold", k)
-        outer.append(linear.solve_ridge(gf.sum(axis=0), alpha))
+        targets[f"_denoised{f}"] = F.when(F.col("fold") != f, (1.0 - shrink) * F.col(label).cast("double")
+                                          + shrink * inner.fold_prediction(F.col("fold"))).otherwise(F.lit(0.0))
+    # One pass for all outer folds: the k denoised labels ride along as extra
+    # Gram columns; outer fold f drops its own fold's Gram and keeps its label.
+    gd = linear.fold_grams(train.withColumns(targets), feats + list(targets), label, "fold", k)
+    p = len(feats)
+    outer = []
+    for f in range(k):
+        idx = [*range(p + 1), p + 1 + f]
+        outer.append(linear.solve_ridge((gd.sum(axis=0) - gd[f])[np.ix_(idx, idx)], alpha))
     return plain, _fits(feats, outer, alpha)
 
 
@@ -120,11 +126,17 @@ def pseudo_labelled_ridge(df: DataFrame, feats: list[str], label: str, alpha: fl
     g = linear.fold_grams(train, feats, label, "fold", k)
     total = g.sum(axis=0)
     base = [linear.solve_ridge(total - g[f], alpha) for f in range(k)]
-    refit = []
+    pseudo = {}
     for f in range(k):
         a, b = base[f]
-        p = linear.RidgeFit(list(feats), np.array([a]), np.array([b]), alpha).mean_prediction()
-        gt = linear.fold_grams(test.withColumn("_pseudo", clip(p, *bounds) if bounds else p)
-                               .withColumn("_one", F.lit(0)), feats, "_pseudo", "_one", 1)[0]
-        refit.append(linear.solve_ridge(total - g[f] + pseudo_weight * gt, alpha))
+        pred = linear.RidgeFit(list(feats), np.array([a]), np.array([b]), alpha).mean_prediction()
+        pseudo[f"_pseudo{f}"] = clip(pred, *bounds) if bounds else pred
+    # One pass over the test rows: the k pseudo labels are extra Gram columns.
+    gt = linear.fold_grams(test.withColumns(pseudo).withColumn("_one", F.lit(0)).withColumn("_none", F.lit(0.0)),
+                           feats + list(pseudo), "_none", "_one", 1)[0]
+    p = len(feats)
+    refit = []
+    for f in range(k):
+        idx = [*range(p + 1), p + 1 + f]
+        refit.append(linear.solve_ridge(total - g[f] + pseudo_weight * gt[np.ix_(idx, idx)], alpha))
     return _fits(feats, base, alpha), _fits(feats, refit, alpha)
