@@ -8,3 +8,11 @@ small per-cohort tables).
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Tasks carry this package's functions and modules with them, so executors
+# need no installed copy of the package (any submodule is covered).
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
