@@ -34,13 +34,17 @@ def file_offset(path: str) -> int:
     return int(found[-1])
 
 
-def read_score_arrays(spark: SparkSession, path: str, columns: list[str], glob: str = "*.npy") -> DataFrame:
+def read_score_arrays(spark: SparkSession, path: str, columns: list[str], glob: str | None = None,
+                      base64: bool = False) -> DataFrame:
     """(row_pos, source, <columns>) for every row of every array file under ``path``.
 
     A file holds a 1-D array (one column) or a 2-D array with one column per
-    name in ``columns``; NaN becomes NULL. A row position claimed by two files
-    fails the query when it runs.
+    name in ``columns``; NaN becomes NULL. With ``base64`` each file is the
+    base64 text of an ``.npy`` file (default glob ``*.txt``), decoded on the
+    JVM side before loading. A row position claimed by two files fails the
+    query when it runs.
     """
+    glob = glob or ("*.txt" if base64 else "*.npy")
     width = len(columns)
     schema = T.StructType([T.StructField("row_pos", T.LongType()), T.StructField("source", T.StringType())]
                           + [T.StructField(c, T.DoubleType()) for c in columns])
@@ -64,6 +68,8 @@ def read_score_arrays(spark: SparkSession, path: str, columns: list[str], glob:
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    if base64:
+        files = files.select("path", F.unbase64(F.trim(F.col("content").cast("string"))).alias("content"))
     rows = files.mapInPandas(decode, schema)
     claims = F.count(F.lit(1)).over(Window.partitionBy("row_pos"))
     return (rows.withColumn("_n", claims)

@@ -42,3 +42,19 @@ def test_overlapping_files_fail(spark):
     np.save(os.path.join(folder, "s_2.npy"), np.zeros(3))
     with pytest.raises(Exception, match="two array files"):
         arrays.read_score_arrays(spark, folder, ["v"]).collect()
+
+
+def test_base64_text_chunks(spark):
+    import base64
+    import io
+
+    folder = tempfile.mkdtemp(prefix="arrays-")
+    full = np.arange(12, dtype=np.float32).reshape(6, 2)
+    for start in (0, 4):
+        buf = io.BytesIO()
+        np.save(buf, full[start:start + 4])
+        with open(os.path.join(folder, f"chunk_{start}.txt"), "w") as fh:
+            fh.write(base64.b64encode(buf.getvalue()).decode() + "\n")
+    got = arrays.read_score_arrays(spark, folder, ["a", "b"], base64=True).orderBy("row_pos").toPandas()
+    assert got.row_pos.tolist() == list(range(6))
+    assert np.array_equal(got[["a", "b"]].to_numpy(float), full.astype(float))
