@@ -4,7 +4,6 @@ saving, exporting and logging runs."""
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 import numpy as np
 
@@ -18,7 +17,7 @@ from shiftlens.operators.metrics import mse_columns, pearson
 from shiftlens.operators.pairwise import pairwise_moments
 from shiftlens.operators.quantiles import exact_quantiles
 from shiftlens.plans.common import Tables
-from shiftlens.plans.sql_fragments import BASE, BASE_STORE, LATEST, clip_sql
+from shiftlens.plans.sql_fragments import BASE_STORE, LATEST, clip_sql
 from shiftlens.session import new_folder
 from shiftlens.sources import store as store_io
 

@@ -49,21 +49,17 @@ def read_score_arrays(spark: SparkSession, path: str, columns: list[str], glob:
     schema = T.StructType([T.StructField("row_pos", T.LongType()), T.StructField("source", T.StringType())]
                           + [T.StructField(c, T.DoubleType()) for c in columns])
 
-    digits = _OFFSET
-
     def decode(batches):
         for pdf in batches:
             for src, content in zip(pdf["path"], pdf["content"]):
-                found = digits.findall(os.path.splitext(os.path.basename(src))[0])
-                if not found:
-                    raise ValueError(f"no row offset in file name: {src}")
+                first = file_offset(src)
                 arr = np.load(io.BytesIO(bytes(content)), allow_pickle=False)
                 arr = np.asarray(arr, dtype=np.float64).reshape(len(arr), -1)
                 if arr.shape[1] != width:
                     raise ValueError(f"{src}: {arr.shape[1]} columns, expected {width}")
                 out = pd.DataFrame(arr, columns=columns)  # NaN arrives in Spark as NULL
                 out.insert(0, "source", src)
-                out.insert(0, "row_pos", np.arange(len(arr), dtype=np.int64) + int(found[-1]))
+                out.insert(0, "row_pos", np.arange(len(arr), dtype=np.int64) + first)
                 yield out
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
