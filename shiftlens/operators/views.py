@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlens import roles
 from shiftlens.operators import encode
+from shiftlens.session import cut_lineage
 
 
 def numeric_columns(df: DataFrame, exclude=(roles.TARGET,)) -> list[str]:
@@ -20,8 +21,11 @@ def tabular_view(students: DataFrame, standardize: bool = True, flags: bool = Tr
     """Numeric columns with train medians imputed, missing flags for columns
     with a NULL in train, one-hot categories (train levels), optionally
     z-scored with train mean and population std. Returns (rows, feature names)."""
-    train = students.filter(F.col(roles.SPLIT) == "train")
     nums = numeric_columns(students)
+    # The fits below take several passes over the labelled rows; store the
+    # columns they read once instead of de-duplicating the students per pass.
+    train = cut_lineage(students.sparkSession, students.filter(F.col(roles.SPLIT) == "train")
+                        .select(*nums, *roles.CATEGORIES))
     feats: dict[str, F.Column] = {}
     if flags:
         for c in encode.null_columns(train, nums + roles.CATEGORIES):
