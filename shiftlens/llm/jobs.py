@@ -3,18 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shiftlens.llm import packing, piece_spans, token_store, web_archive
+from shiftlens.llm import outliers, packing, piece_spans, token_store, web_archive
 from shiftlens.llm.encoding import tokenizer_file
-from shiftlens.session import new_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back."""
-    spark, folder = df.sparkSession, new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+from shiftlens.session import new_folder, stored
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +40,10 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document with a SentencePiece model."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return piece_spans.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"), keep_pieces=False)
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality statistics and verdict of every document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
+    return outliers.judge_documents(docs).select(columns)
