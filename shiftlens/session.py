@@ -59,6 +59,13 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared workspace and read back."""
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def small_or_none(df: DataFrame, max_rows: int) -> list | None:
     """Collect ``df`` if it has at most ``max_rows`` rows, else return None."""
     rows = df.limit(max_rows + 1).collect()
