@@ -38,9 +38,9 @@ transform(array(transform(filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w != '
 #: Statistics of a document, each brought to a scale on which ordinary texts look alike.
 FEATURES = {
     "word_length": "ln((word_chars + 1) / (n_words + 1))",
-    "symbol_share": "ln(1 + 20 * n_symbols / (word_chars + 1))",
-    "repeated_lines": "sqrt(n_dup_lines / greatest(n_lines, 1))",
-    "repeated_words": "sqrt(n_repeat_words / greatest(n_words, 1))",
+    "symbol_share": "ln(1 + 10 * n_symbols / (word_chars + 1))",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
 }
 
 #: Least standard deviation of each feature, so that sources whose texts all agree don't reject small differences.
