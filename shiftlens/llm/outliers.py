@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.session import stored
+from shiftlens.session import broadcast_if_small, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -123,13 +123,13 @@ def robust_distances(rows: DataFrame, names: list[str]) -> DataFrame:
     spread = [(F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(LEAST_SPREAD)) if i == j else F.lit(0.0)).alias(f"f_{i}_{j}") for i in range(dims) for j in range(i + 1)]
     model = stored(middle.select("estimated_for", *start, *spread), "outlier-start")
     for _ in range(STEPS):
-        near = rows.join(model, "estimated_for").withColumn("distance", _distance(names)).select("estimated_for", "distance", *names)
+        near = rows.join(broadcast_if_small(model), "estimated_for").withColumn("distance", _distance(names)).select("estimated_for", "distance", *names)
         limits = stored(near.groupBy("estimated_for").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")), "outlier-limits")
-        core = near.join(limits, "estimated_for").where("distance <= limit")
+        core = near.join(broadcast_if_small(limits), "estimated_for").where("distance <= limit")
         means = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
         products = [F.avg(F.col(names[i]) * F.col(names[j])).alias(f"s_{i}_{j}") for i in range(dims) for j in range(i + 1)]
         model = stored(_factor(core.groupBy("estimated_for").agg(*means, *products), dims, scale), "outlier-model")
-    return rows.join(model, "estimated_for").withColumn("distance", _distance(names))
+    return rows.join(broadcast_if_small(model), "estimated_for").withColumn("distance", _distance(names))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     groups = sizes.select("origin", F.when(small, F.col("language")).otherwise(F.col("origin")).alias("estimated_for"), "count")
     enough = groups.groupBy("estimated_for").agg(F.sum("count").alias("n")).where(F.col("n") >= LEAST_GROUP)
     groups = stored(groups.join(enough, "estimated_for").select("origin", "estimated_for"), "outlier-groups")
-    rows = counts.withColumn("origin", own).join(groups, "origin", "left").selectExpr("*", *[f"double({e}) AS {n}" for n, e in FEATURES.items()])
+    rows = counts.withColumn("origin", own).join(broadcast_if_small(groups), "origin", "left").selectExpr("*", *[f"double({e}) AS {n}" for n, e in FEATURES.items()])
     judged = robust_distances(stored(rows.where("NOT base_failed AND estimated_for IS NOT NULL"), "outlier-features"), names)
     rest = rows.where("base_failed OR estimated_for IS NULL").withColumn("distance", F.lit(None).cast("double"))
     far = F.coalesce(F.col("distance") > _chi2_limit(REJECTED, len(names)), F.lit(False))
