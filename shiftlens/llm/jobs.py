@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.llm import outliers, packing, piece_spans, token_store, web_archive
+from shiftlens.llm import outliers, packing, piece_spans, signature_tree, token_store, web_archive
 from shiftlens.llm.encoding import tokenizer_file
 from shiftlens.session import new_folder, stored
 
@@ -47,3 +47,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
     return outliers.judge_documents(docs).select(columns)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word shingles."""
+    return signature_tree.similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
