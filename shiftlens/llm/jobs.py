@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftlens.llm import outliers, packing, piece_spans, signature_tree, token_store, web_archive
+from shiftlens.llm import neighbours, outliers, packing, personal_data, piece_spans, signature_tree, token_store, web_archive
 from shiftlens.llm.encoding import tokenizer_file
 from shiftlens.session import new_folder, stored
 
@@ -52,3 +53,17 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their five-word shingles."""
     return signature_tree.similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by form and by the words before it."""
+    found = personal_data.find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{kind}')))").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding among all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
