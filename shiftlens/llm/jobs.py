@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm import neighbours, outliers, packing, personal_data, piece_spans, signature_tree, token_store, web_archive
+from shiftlens.llm import licenses, neighbours, outliers, packing, personal_data, piece_spans, signature_tree, token_store, web_archive
 from shiftlens.llm.encoding import tokenizer_file
 from shiftlens.session import new_folder, stored
 
@@ -67,3 +67,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest rows of every fiftieth embedding among all others."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in documents."""
+    return licenses.scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"), licenses.notices(spark))

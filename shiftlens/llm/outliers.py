@@ -68,22 +68,26 @@ def _chi2_limit(tail: float, dims: int) -> float:
     return low
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "lang", "source", "text")
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Word, symbol, line and repetition counts of each whole text.
 
-    A NULL text has no words. Returns ``doc_id``, ``lang``, ``source``, the counts, and
-    ``base_failed``: under 10 words, or over a fifth of them repeated.
+    A NULL text has no words. Returns ``row_key`` (a hash of the row), ``doc_id``, ``lang``,
+    ``source``, the counts, and ``base_failed``: under 10 words, or over a fifth of them repeated.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", "lang", "source", text.alias("text"))
+    docs = docs.select(_row_key().alias("row_key"), "doc_id", "lang", "source", text.alias("text"))
     bare = F.translate("text", " \t\n\x0b\x0c\r", "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.select(
-        "doc_id", "lang", "source", F.expr(WORD_COUNTS).alias("words"), F.length(bare).cast("long").alias("word_chars"),
+        "row_key", "doc_id", "lang", "source", F.expr(WORD_COUNTS).alias("words"), F.length(bare).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         F.transform(F.array(lines), lambda a: F.struct(F.size(a).alias("n"), F.size(F.array_distinct(a)).alias("distinct")))[0].alias("lines"))
     counts = counted.select(
-        "doc_id", "lang", "source", F.col("words.n_words").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        "row_key", "doc_id", "lang", "source", F.col("words.n_words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.col("lines.n") - F.col("lines.distinct")).cast("long").alias("n_dup_lines"),
         F.col("words.n_repeat_words").cast("long").alias("n_repeat_words"), F.col("lines.n").cast("long").alias("n_lines"))
     return counts.withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
@@ -155,3 +159,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     far = F.coalesce(F.col("distance") > _chi2_limit(REJECTED, len(names)), F.lit(False))
     columns = [*counts.columns, *names, "distance"]
     return judged.select(columns).unionByName(rest.select(columns)).withColumn("kept", ~F.col("base_failed") & ~far)
+
+
+def keep_ordinary(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns."""
+    rejected = stored(judge_documents(docs).where("NOT kept").select(F.col("row_key").alias("_row_key")).distinct(), "rejected-documents")
+    return docs.withColumn("_row_key", _row_key()).join(broadcast_if_small(rejected), "_row_key", "left_anti").select(docs.columns)

@@ -82,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_i
     """
     end = int(end_id).to_bytes(4, "little")
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    schema = pa.schema([(n, pa.int64()) for n in names] + [("ids", pa.list_(pa.int64()))] * keep_ids)
+    schema = pa.schema([(n, pa.int64()) for n in names] + [("ids", pa.list_(pa.int32()))] * keep_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_path, bare_pieces)
@@ -93,13 +93,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_i
                 for at in range(0, len(ids), 4 * window):
                     part = ids[at : at + 4 * window]
                     row = {"doc_id": doc_id.as_py(), "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part), "doc_tokens": len(ids) // 4}
-                    rows.append(row | ({"ids": np.frombuffer(part, "<u4").astype("int64")} if keep_ids else {}))
+                    rows.append(row | ({"ids": np.frombuffer(part, "<i4")} if keep_ids else {}))
                 if len(rows) >= 1000:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows = []
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    ddl = ", ".join(f"{n} long" for n in names) + ", ids array<long>" * keep_ids
+    ddl = ", ".join(f"{n} long" for n in names) + ", ids array<int>" * keep_ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, ddl)
 
 
