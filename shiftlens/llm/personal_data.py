@@ -150,8 +150,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     near = found.select("row_key", F.explode("contexts").alias("c")).select("row_key", "c.*")
     possible = stored(near.where("seed").groupBy("pattern", "slot").agg(F.count_distinct("instance").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("pattern", "slot"), "possible-patterns")
     slots = possible.select("slot").distinct().toPandas()["slot"].to_numpy("int64")  # at most SLOTS
-    if not len(slots):
-        return found.select("row_key", "doc_id", F.col("spans").alias("base"), "spans")
     totals = count_contexts(docs, slots).join(possible.select("pattern"), "pattern")
     patterns = score_patterns(near.select("pattern", "instance", "seed"), totals)
     learned = near.where("NOT seed").join(broadcast_if_small(patterns), "pattern").select("row_key", F.struct(F.lit("context").alias("kind"), "start", "end").alias("span"))
