@@ -7,8 +7,8 @@ a size range and the combined bitmaps of their documents' shingles; pairs of nod
 are followed downwards as long as the largest possible overlap allows a link.
 
 Groups of near copies would still give a pair for every two members. So each set is
-first compared with one other set only, the one that leads most of its roots. Trees
-are then searched only for links between what is not connected yet, which loses none.
+first compared with one other set only, the one that leads most of its roots, and
+what stays apart is compared with another once or twice more. Trees are then searched only for links between what is not connected yet, which loses none.
 """
 
 from __future__ import annotations
@@ -18,17 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.llm.components import connected_components
 from shiftlens.llm.shingles import Shingler
 from shiftlens.session import broadcast_if_small, stored
 
-#: Bits of a document's bitmap, documents in a leaf, and documents that one task's node holds on average.
-BITS = 512
+#: Least bits of a document's bitmap, documents in a leaf, and documents that one task's node holds on average.
+LEAST_BITS = 512
 LEAF = 16
 NODE = 512
+#: Rounds in which sets are compared with a leader before trees are searched.
+STAR_ROUNDS = 3
 #: Shingles in so many documents of a batch come last in the order; at most COMMON_LISTED
 #: are listed. The order changes the work, never the result.
 COMMON_IN = 8
@@ -39,35 +41,48 @@ def _key(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A power of two of bits, at least four for each shingle; halves can be combined into a smaller bitmap."""
+    size = max(LEAST_BITS, 1 << (4 * len(shingles) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    bits[shingles & np.uint64(size - 1)] = True
+    return np.packbits(bits).view("int64")
+
+
+def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    return np.bitwise_or.reduce(bitmap.reshape(-1, words), 0)
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_key``, equal for equal sets and NULL for empty ones.
+    """``doc_id``, ``n_shingles``, ``bitmap`` and ``set_key``, equal for equal sets and NULL for empty ones.
 
     ``common`` has, in one row of each batch, the shingles that many of its documents share.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("common", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("bitmap", pa.list_(pa.int64())), ("common", pa.list_(pa.int64()))])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sizes, keys, seen = [], [], {}
+            sizes, keys, bitmaps, seen = [], [], [], {}
             for shingles in shingler.sets(t.as_py() for t in batch.column("text")):
                 sizes.append(len(shingles))
                 keys.append(_key(shingles) if len(shingles) else None)
                 seen[keys[-1]] = shingles
+                bitmaps.append(_bitmap(shingles))
             found, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
             common = [found[counts >= COMMON_IN].view("int64"), *[None] * (batch.num_rows - 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(common, pa.list_(pa.int64()))], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bitmaps, pa.list_(pa.int64())), pa.array(common, pa.list_(pa.int64()))], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, n_shingles long, set_key long, common array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, n_shingles long, set_key long, bitmap array<long>, common array<long>")
 
 
 def tree_roots(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """``root``, ``set_key`` and ``leader`` for every shingle that several different sets have among their first.
+    """``root`` and ``set_key`` for every shingle that several different sets have among their first.
 
     Sets of n shingles that link share at least ``percent`` of n, so all but that many,
-    and one more, are enough. ``leader`` is the smallest key at the root.
+    and one more, are enough.
     """
     common = np.sort(common.astype("int64").view("uint64"))
     rows = pa.schema([("root", pa.int64()), ("set_key", pa.int64())])
@@ -96,7 +111,7 @@ def tree_roots(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Drop repeated rows, and roots with one set, from sorted rows."""
-        root, key, leader = np.zeros(0, "int64"), np.zeros(0, "int64"), None
+        root, key, before = np.zeros(0, "int64"), np.zeros(0, "int64"), None
         for batch in _ended(batches):
             last = batch is None
             if not last:
@@ -109,18 +124,16 @@ def tree_roots(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
                 continue
             begins = np.ones(len(root), bool)
             begins[1:] = root[1:] != root[:-1]
-            leaders = key[np.maximum.accumulate(np.where(begins, np.arange(len(root)), 0))]
-            if leader and leader[0] == root[0]:
-                leaders[root == root[0]] = leader[1]
-            alone = begins & np.append(begins[1:], True) & (leaders == key)
+            alone = begins & np.append(begins[1:], True)
+            alone[0] &= before != root[0]
             out = len(root) if last else len(root) - 1  # the last row waits for what follows
             keep = ~alone[:out]
-            yield pa.RecordBatch.from_arrays([pa.array(c[:out][keep]) for c in (root, key, leaders)], ["root", "set_key", "leader"])
-            leader = root[-1], leaders[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(c[:out][keep]) for c in (root, key)], ["root", "set_key"])
+            before = root[out - 1] if out else before
             root, key = root[out:], key[out:]
 
     first_rows = docs.select("text").mapInArrow(first, "root long, set_key long")
-    return first_rows.repartition("root").sortWithinPartitions("root", "set_key").mapInArrow(shared, "root long, set_key long, leader long")
+    return first_rows.repartition("root").sortWithinPartitions("root", "set_key").mapInArrow(shared, "root long, set_key long")
 
 
 def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -129,44 +142,71 @@ def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_key``, ``size``, ``shingles`` and ``bitmap`` of the documents that ``wanted`` names by ``doc_id`` and ``set_key``."""
-    schema = pa.schema([("set_key", pa.int64()), ("size", pa.int64()), ("shingles", pa.list_(pa.int64())), ("bitmap", pa.binary())])
+    """``set_key`` and ``shingles`` of the documents that ``wanted`` names by ``doc_id`` and ``set_key``."""
+    schema = pa.schema([("set_key", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            rows = []
+            keys, found = [], []
             for key, shingles in zip(batch.column("set_key").to_pylist(), shingler.sets(t.as_py() for t in batch.column("text"))):
                 if _key(shingles) == key:
-                    bits = np.zeros(BITS, bool)
-                    bits[shingles % np.uint64(BITS)] = True
-                    rows.append({"set_key": key, "size": len(shingles), "shingles": shingles.view("int64"), "bitmap": np.packbits(bits).tobytes()})
-                if len(rows) == 1000:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows = []
-            yield pa.RecordBatch.from_pylist(rows, schema)
+                    keys.append(key)
+                    found.append(shingles.view("int64"))
+                if len(keys) == 1000:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], schema=schema)
+                    keys, found = [], []
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], schema=schema)
 
     found = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(wanted), "doc_id").select("set_key", "text")
-    return found.mapInArrow(sets, "set_key long, size long, shingles array<long>, bitmap binary")
+    return found.mapInArrow(sets, "set_key long, shingles array<long>")
+
+
+def _half(bitmap: Column) -> Column:
+    """A bitmap's halves combined."""
+    size = (F.size(bitmap) / 2).cast("int")
+    return F.zip_with(F.slice(bitmap, F.lit(1), size), F.slice(bitmap, size + 1, size), lambda p, q: p.bitwiseOR(q))
+
+
+def possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` that sizes and bitmaps don't rule out."""
+    side = lambda name: marks.select(F.col("set_key").alias(name), F.col("size").alias(f"{name}_size"), F.col("bitmap").alias(f"{name}_bits"))
+    absent = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda n, m: n + m)
+    fitted = lambda x, y: F.when(F.size(x) > F.size(y), _half(F.col(x))).otherwise(F.col(x))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)")
+    both = both.select("a", "b", "a_size", "b_size", fitted("a_bits", "b_bits").alias("a_bits"), fitted("b_bits", "a_bits").alias("b_bits"))
+    overlap = F.least(F.col("a_size") - absent("a_bits", "b_bits"), F.col("b_size") - absent("b_bits", "a_bits"))
+    return both.where((100 + percent) * overlap >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b")
+
 
+def linked(pairs: DataFrame, docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose shared shingles are at least ``percent`` of all theirs. ``pairs`` is a written table."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets = stored(full_sets(docs, stored(keys.join(marks, "set_key").select("set_key", "doc_id"), "wanted-sets")), "full-sets")
+    both = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("a_set")), "a").join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("b_set")), "b")
+    sizes = both.select("a", "b", F.size("a_set").alias("m"), F.size("b_set").alias("n"), F.size(F.array_intersect("a_set", "b_set")).alias("shared"))
+    return sizes.where(f"100 * shared >= {percent} * (m + n - shared)").select("a", "b")
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose shared shingles are at least ``percent`` of all theirs."""
-    side = lambda name: sets.select(F.col("set_key").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_set"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return both.withColumn("shared", shared).where(f"100 * shared >= {percent} * (a_size + b_size - shared)").select("a", "b")
+
+def star_pairs(members: DataFrame) -> DataFrame:
+    """For each set outside its roots' first component, one pair ``a`` and ``b`` with a set inside it.
+
+    The set that most of its roots lead to is taken, so there is at most a pair for each set.
+    """
+    leaders = members.groupBy("root").agg(F.min_by("set_key", F.struct("component", F.xxhash64("set_key"), "set_key")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+    led = members.join(leaders.where("low != high"), "root").where("component != low").groupBy("set_key", "leader").count()
+    return led.groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).withColumnRenamed("set_key", "a")
 
 
 class Node:
     """Documents below one root, in leaves of similar size with combined bitmaps."""
 
-    def __init__(self, members: list[dict]) -> None:
+    def __init__(self, members: list[dict], words: int) -> None:
         members = sorted(members, key=lambda m: (m["size"], m["bitmap"]))
         self.key = np.array([m["set_key"] for m in members])
         self.size = np.array([m["size"] for m in members])
         self.group = np.array([m["component"] for m in members])
-        self.bits = np.frombuffer(b"".join(m["bitmap"] for m in members), "uint64").reshape(len(members), -1)
+        self.bits = np.array([_folded(np.array(m["bitmap"]), words) for m in members]).view("uint64")
         cuts = np.arange(0, len(members), LEAF)
         self.leaves = [slice(c, c + LEAF) for c in cuts]
         self.any = np.bitwise_or.reduceat(self.bits, cuts)
@@ -217,7 +257,9 @@ def search_trees(members: DataFrame, percent: int) -> DataFrame:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, other in zip(batch.column("own"), batch.column("members")):
-                for a, b in search(Node(own.as_py()), Node(other.as_py()), percent):
+                own, other = own.as_py(), other.as_py()
+                words = min(len(m["bitmap"]) for m in own + other)
+                for a, b in search(Node(own, words), Node(other, words), percent):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return met.select("own", "members").repartition(F.rand(7)).mapInArrow(descend, "a long, b long").distinct()
@@ -228,31 +270,45 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents link when their shared shingles are at least ``percent`` of all theirs.
     Texts without words, NULL ones too, link with nothing. Rows with a NULL
-    ``doc_id`` connect others, and get the component's smallest other id, or NULL.
+    ``doc_id`` connect no others; they get the group of an equal set, or NULL.
     Repeated rows are all kept; other columns are ignored.
     """
     sets = stored(shingle_sets(docs), "shingle-sets")
     often = sets.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
     listed = often.orderBy(F.desc("count"), "shingle").limit(COMMON_LISTED).toPandas()
-    roots = stored(tree_roots(docs, listed["shingle"].to_numpy("int64"), percent), "tree-roots")
-
-    named = sets.where("doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(roots.select("set_key").distinct().join(named, "set_key"), "wanted-sets")
-    full = stored(full_sets(docs, wanted), "full-sets")
+    roots = stored(tree_roots(docs.where("doc_id IS NOT NULL"), listed["shingle"].to_numpy("int64"), percent), "tree-roots")
 
-    led = roots.where("set_key != leader").groupBy("set_key", "leader").count()
-    pairs = led.groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).withColumnRenamed("set_key", "a")
-    links = stored(linked(pairs, full, percent), "links")
-    groups = connected_components(links)
+    marks = stored(sets.where("doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap")), "set-marks")
 
-    members = roots.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("root", "set_key", F.coalesce("component", "set_key").alias("component"))
-    members = stored(members, "tree-members")
+    links, members = None, roots.select("root", "set_key", F.col("set_key").alias("component"))
+    for _ in range(STAR_ROUNDS):
+        found = linked(stored(possible(star_pairs(members), marks, percent), "pairs"), docs, marks, percent)
+        links = stored(found if links is None else links.unionByName(found), "links")
+        groups = connected_components(links)
+        members = roots.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("root", "set_key", F.coalesce("component", "set_key").alias("component"))
+        members = stored(members, "tree-members")
     prints = members.groupBy("root").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("set_key") % 4_294_967_291).alias("x"), F.sum(F.xxhash64("set_key", F.lit(1)) % 4_294_967_279).alias("y"))
     open_roots = prints.where("low != high").groupBy("n", "x", "y").agg(F.min("root").alias("root")).select("root")
-    inside = members.join(open_roots, "root").join(full.select("set_key", "size", "bitmap"), "set_key")
-    more = linked(search_trees(inside, percent), full, percent)
+    coarse = stored(marks.select("set_key", "size", F.when(F.size("bitmap") >= 32, _half(_half(F.col("bitmap")))).otherwise(F.col("bitmap")).alias("bitmap")), "coarse-bitmaps")
+    inside = members.join(open_roots, "root").join(coarse, "set_key")
+    more = linked(stored(possible(search_trees(inside, percent), marks, percent), "pairs"), docs, marks, percent)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
 
     ids = sets.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = ids.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return ids.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group, with all their columns.
+
+    Rows repeated with the same ``doc_id`` and text are kept once. Those with a NULL
+    ``doc_id`` stay.
+    """
+    groups = stored(similar_groups(docs, percent).where("doc_id IS NOT NULL").select("doc_id", "component_id"), "document-groups")
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-documents")
+    kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
+    once = kept.join(broadcast_if_small(repeated), "doc_id", "left_anti")
+    again = kept.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).select(docs.columns)
