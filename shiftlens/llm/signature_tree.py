@@ -239,17 +239,18 @@ def search(left: Node, right: Node, percent: int) -> Iterator[tuple[np.ndarray,
 
 
 def search_trees(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` among ``root``, ``set_key``, ``size``, ``component`` and ``bitmap``.
+    """Candidate pairs ``a`` < ``b`` among ``root``, its ``n`` members, ``set_key``, ``size``, ``component`` and ``bitmap``.
 
-    A root's documents are dealt by size band and hash into nodes of about ``NODE``,
+    Up to ``NODE`` documents below a root are one node. More are dealt by size band and hash into nodes of about ``NODE``,
     so a root shared by very many of them becomes many pairs of nodes, not one task.
     """
-    band = F.floor(F.log("size") / F.log(F.lit(100 / percent)))
-    members = members.withColumn("band", band)
+    entry = F.struct("set_key", "size", "component", "bitmap")
+    whole = members.where(F.col("n") <= NODE).groupBy("root").agg(F.collect_list(entry).alias("own")).select("own", F.col("own").alias("members"))
+    members = members.where(F.col("n") > NODE).withColumn("band", F.floor(F.log("size") / F.log(F.lit(100 / percent))))
     parts = members.groupBy("root", "band").agg(F.ceil(F.count("*") / NODE).alias("parts"))
     dealt = members.join(parts, ["root", "band"]).withColumn("part", F.pmod(F.xxhash64("set_key"), "parts"))
     nodes = stored(dealt.groupBy("root", "band", "part").agg(
-        F.collect_list(F.struct("set_key", "size", "component", "bitmap")).alias("members"),
+        F.collect_list(entry).alias("members"),
         F.min("component").alias("low"), F.max("component").alias("high")), "tree-nodes")
     left = nodes.select("root", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("band").alias("own_band"), F.col("part").alias("own_part"), F.col("members").alias("own"), F.col("low").alias("own_low"), F.col("high").alias("own_high"))
     met = left.join(nodes, ["root", "band"]).where("own_band < band OR own_part <= part").where("NOT (low = high AND own_low = own_high AND low = own_low)")
@@ -262,7 +263,8 @@ def search_trees(members: DataFrame, percent: int) -> DataFrame:
                 for a, b in search(Node(own, words), Node(other, words), percent):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return met.select("own", "members").repartition(F.rand(7)).mapInArrow(descend, "a long, b long").distinct()
+    pairs = met.select("own", "members").repartition(F.rand(7)).mapInArrow(descend, "a long, b long")
+    return whole.mapInArrow(descend, "a long, b long").unionByName(pairs).distinct()
 
 
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -288,7 +290,7 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         members = roots.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("root", "set_key", F.coalesce("component", "set_key").alias("component"))
         members = stored(members, "tree-members")
     prints = members.groupBy("root").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("set_key") % 4_294_967_291).alias("x"), F.sum(F.xxhash64("set_key", F.lit(1)) % 4_294_967_279).alias("y"))
-    open_roots = prints.where("low != high").groupBy("n", "x", "y").agg(F.min("root").alias("root")).select("root")
+    open_roots = prints.where("low != high").groupBy("n", "x", "y").agg(F.min("root").alias("root")).select("root", "n")
     coarse = stored(marks.select("set_key", "size", F.when(F.size("bitmap") >= 32, _half(_half(F.col("bitmap")))).otherwise(F.col("bitmap")).alias("bitmap")), "coarse-bitmaps")
     inside = members.join(open_roots, "root").join(coarse, "set_key")
     more = linked(stored(possible(search_trees(inside, percent), marks, percent), "pairs"), docs, marks, percent)
