@@ -24,14 +24,6 @@ FILLED_COLUMNS = [
     "cgpa", "attendance_rate", "age", "certification_count", "has_scholarship",
 ]
 
-# Columns whose pairwise products are also candidates: the technical scores
-# and the strongest single predictors.
-PRODUCT_COLUMNS = [
-    *roles.TECHNICAL,
-    "project_quality_score", "technical_interview_score", "communication_score",
-    "cgpa", "real_client_project_count",
-]
-
 
 def formula_search(spark: SparkSession, folder: str, max_size: int = 28, last_fit_year: int = 2021,
                    first_score_year: int = 2022) -> DataFrame:
@@ -41,7 +33,7 @@ def formula_search(spark: SparkSession, folder: str, max_size: int = 28, last_fi
     The R^2 of the whole labelled table is printed alongside."""
     t = Tables(spark, folder)
     train = t.train
-    terms = formula.candidate_terms(FILLED_COLUMNS, PRODUCT_COLUMNS)
+    terms = formula.candidate_terms(FILLED_COLUMNS)
     fit_rows = train.filter(F.col(roles.COHORT) <= last_fit_year)
     text, size, col = formula.search(fit_rows, roles.TARGET, terms, max_size)
     later = formula.r2(train.filter(F.col(roles.COHORT) >= first_score_year), roles.TARGET, col)
