@@ -66,18 +66,23 @@ def ordinal_codes(df: DataFrame, fit_on: DataFrame, cols: list[str], suffix: str
     return out
 
 
-def one_hot_long(df: DataFrame, key: str, levels: dict[str, list[str]]) -> DataFrame:
-    """(key, column_name, level, flag) for every row and every level of its column."""
-    items = [F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("level"),
-                      F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)).alias("flag"))
-             for c, vs in levels.items() for v in vs]
-    return df.select(key, F.explode(F.array(*items)).alias("h")).select(key, "h.*")
-
-
-def one_hot_columns(levels: dict[str, list[str]], prefix_sep: str = "=") -> dict[str, Column]:
-    """Wide one-hot columns ``col=level`` (0/1; NULL -> all zeros)."""
-    return {f"{c}{prefix_sep}{v}": F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))
-            for c, vs in levels.items() for v in vs}
+def one_hot_long(df: DataFrame, key: str, levels: DataFrame) -> DataFrame:
+    """(key, column_name, level, flag) for every row and every level of its column in a level table."""
+    values = df.unpivot([key], [c for c in df.columns if c != key], "column_name", "_value")
+    both = values.join(broadcast_if_small(levels), "column_name")
+    same = F.coalesce((F.col("_value") == F.col("level")).cast("int"), F.lit(0))
+    return both.select(key, "column_name", "level", same.alias("flag"))
+
+
+def category_slots(df: DataFrame, cols: list[str], slots: int = 1024) -> dict[str, Column]:
+    """Wide 0/1 columns ``col=slot`` for the hashed levels that ``df`` holds (NULL -> all zeros).
+
+    Few levels have a column each, but for a rare clash; with very many, several
+    share one, so a column never gives more than ``slots``.
+    """
+    slot = {c: F.pmod(F.xxhash64(F.col(c).cast("string")), F.lit(slots)) for c in cols}
+    seen = df.agg(*[F.sort_array(F.collect_set(F.when(F.col(c).isNotNull(), slot[c]))).alias(c) for c in cols]).first()
+    return {f"{c}={s}": F.when(F.col(c).isNotNull() & (slot[c] == s), 1).otherwise(0) for c in cols for s in seen[c]}
 
 
 def fit_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:

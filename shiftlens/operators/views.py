@@ -19,7 +19,7 @@ def numeric_columns(df: DataFrame, exclude=(roles.TARGET,)) -> list[str]:
 def tabular_view(students: DataFrame, standardize: bool = True, flags: bool = True,
                  one_hot: bool = True) -> tuple[DataFrame, list[str]]:
     """Numeric columns with train medians imputed, missing flags for columns
-    with a NULL in train, one-hot categories (train levels), optionally
+    with a NULL in train, one-hot categories (hashed train levels), optionally
     z-scored with train mean and population std. Returns (rows, feature names)."""
     nums = numeric_columns(students)
     # The fits below take several passes over the labelled rows; store the
@@ -34,8 +34,7 @@ def tabular_view(students: DataFrame, standardize: bool = True, flags: bool = Tr
     for c in nums:
         feats[c] = F.coalesce(F.col(c).cast("double"), F.lit(med[c] if med[c] is not None else 0.0))
     if one_hot:
-        levels = encode.fit_levels(train, roles.CATEGORIES) or {}
-        for name, col in encode.one_hot_columns(levels).items():
+        for name, col in encode.category_slots(train, roles.CATEGORIES).items():
             feats[name] = col.cast("double")
     names = [f"f{i}" for i in range(len(feats))]
     out = students.select(roles.KEY, roles.SPLIT, roles.COHORT, roles.TARGET,

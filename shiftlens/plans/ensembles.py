@@ -83,8 +83,7 @@ def blend_weights(spark: SparkSession, folder: str) -> DataFrame:
 def grid_blend(spark: SparkSession, folder: str, runs: list[str] | None = None) -> DataFrame:
     """Best 0.1-grid simplex mix of four runs by weighted MSE of the clipped mix.
 
-    Scored over complete cases: a train student missing a prediction of any
-    of the four runs is left out of every grid point's loss."""
+    A labelled student without a prediction of any of the four is an error."""
     t = Tables(spark, folder)
     runs = runs or GRID_RUNS
     wide = ensemble.wide_train(store_io.load_runs(t.store, runs), runs, weighted_labels(t))
@@ -114,8 +113,7 @@ ALPHAS = [i / 20 for i in range(21)]
 def residual_alpha(spark: SparkSession, folder: str, base: str = BASE_RUN, residual: str = RESIDUAL_RUN) -> DataFrame:
     """Weighted MSE of base + alpha * residual over 21 alphas; best flagged.
 
-    Scored over complete cases: a train student missing either prediction is
-    left out."""
+    A labelled student without either prediction is an error."""
     t = Tables(spark, folder)
     wide = ensemble.wide_train(store_io.load_runs(t.store, [base, residual]), [base, residual], weighted_labels(t))
     losses = ensemble.residual_losses(wide, base, residual, ALPHAS)

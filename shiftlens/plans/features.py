@@ -179,10 +179,8 @@ ORDINAL_CODES_SQL = _ordinal_sql()
 def one_hot_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Long-form one-hot indicators over the levels seen in either table."""
     t = Tables(spark, folder)
-    levels = encode.fit_levels(t.students, roles.CATEGORIES)
-    if levels is None:
-        raise ValueError("too many category levels for long-form indicators")
-    return encode.one_hot_long(t.students, roles.KEY, levels)
+    students = t.students.select(roles.KEY, *roles.CATEGORIES)
+    return encode.one_hot_long(students, roles.KEY, encode.level_table(students, roles.CATEGORIES))
 
 
 ONE_HOT_LEVELS_SQL = f"""{ALL_STUDENTS_SQL},

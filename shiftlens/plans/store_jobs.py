@@ -249,6 +249,11 @@ SELECT lower, CASE lower WHEN 0 THEN 25.0 WHEN 50 THEN 60.0 WHEN 70 THEN 77.5 WH
   count(*) AS n, avg(pred) AS mean_pred, avg(y) AS mean_target FROM b WHERE lower IS NOT NULL GROUP BY lower"""
 
 
+def _least_variance(squares: float, n: int, centre: float) -> float:
+    """Rounding error that a constant's sum of squared deviations may show."""
+    return 1e-14 * squares + n * (1e-13 * centre) ** 2
+
+
 def run_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r of every pair of runs' out-of-fold predictions.
 
@@ -258,9 +263,11 @@ def run_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     tr = t.latest.filter((F.col(roles.SPLIT) == "train") & F.col("pred").isNotNull())
-    runs = sorted(r["run"] for r in tr.select("run").distinct().collect())
+    centre = {r["run"]: r["m"] for r in tr.groupBy("run").agg(F.avg("pred").alias("m")).collect()}
+    runs = sorted(centre)
     wide = tr.groupBy(roles.KEY).pivot("run", runs).agg(F.first("pred"))
-    st = pairwise_moments(wide, runs)
+    # sums of centred values don't cancel, so a constant run shows no variance
+    st = pairwise_moments(wide.select(*[(F.col(f"`{n}`") - F.lit(centre[n])).alias(n) for n in runs]), runs)
     data = []
     for i, a in enumerate(runs):
         for j in range(i + 1, len(runs)):
@@ -271,7 +278,7 @@ def run_correlations(spark: SparkSession, folder: str) -> DataFrame:
             if n >= 2:
                 vx, vy = sxx - sx * sx / n, syy - sy * sy / n
                 cxy = sxy - sx * sy / n
-                if vx > 0 and vy > 0:
+                if vx > _least_variance(sxx, n, centre[a]) and vy > _least_variance(syy, n, centre[runs[j]]):
                     r = float(cxy / np.sqrt(vx * vy))
             data.append((a, runs[j], n, r))
     return spark.createDataFrame(data, "run_a string, run_b string, n long, r double")
@@ -369,7 +376,7 @@ def checked_export(preds: DataFrame, test: DataFrame, path: str, target: str = r
     if any(bad[c] for c in ("missing", "unknown", "nulls", "repeats")):
         raise ValueError(f"export refused: {bad.asDict()}")
     out = preds.select(roles.KEY, clip(F.col("pred")).alias(target))
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.repartition(1).write.mode("overwrite").option("header", True).csv(path)
     return out
 
 

@@ -17,6 +17,7 @@ from shiftlens import roles
 from shiftlens.session import broadcast_if_small
 
 STORE_COLUMNS = ["run", "split", "student_id", "fold", "pred", "written_at"]
+STORE_SCHEMA = "run string, split string, student_id string, fold int, pred double, written_at timestamp_ntz"
 RUN_COLUMNS = ["run", "split", "student_id", "fold", "pred"]
 
 
@@ -66,7 +67,8 @@ def write_store(store: DataFrame, path: str) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
+    """The whole store; run names stay text even where all of them are numbers."""
+    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
 
 
 def save_run(spark: SparkSession, path: str, rows: DataFrame, run: str,
@@ -118,11 +120,3 @@ def run_coverage(latest: DataFrame, students: DataFrame) -> DataFrame:
 def complete_run_names(latest: DataFrame, students: DataFrame) -> list[str]:
     cov = run_coverage(latest, students)
     return sorted(r["run"] for r in cov.filter("complete").select("run").collect())
-
-
-def require_complete(preds: DataFrame, students: DataFrame, what: str = "run") -> None:
-    """Fail unless ``preds`` (one run: split, student_id, pred) covers every
-    student once with a non-NULL value and names no one else."""
-    cov = run_coverage(preds.withColumn("run", F.lit(what)), students).collect()
-    if not cov or not cov[0]["complete"]:
-        raise ValueError(f"{what} is incomplete: {cov[0].asDict() if cov else 'no rows'}")

@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shiftlens.session import read_if_there
+
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
                 max_files: int | None = None) -> DataFrame:
@@ -43,7 +45,4 @@ def land(stream: DataFrame, out: str, checkpoint: str, until_available: bool = T
 
 def read_landed(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """All landed rows (empty when nothing has landed yet)."""
-    try:
-        return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_there(spark, out, schema).select(*schema.fieldNames())
