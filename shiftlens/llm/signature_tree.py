@@ -7,8 +7,9 @@ a size range and the combined bitmaps of their documents' shingles; pairs of nod
 are followed downwards as long as the largest possible overlap allows a link.
 
 Groups of near copies would still give a pair for every two members. So each set is
-first compared with one other set only, the one that leads most of its roots, and
-what stays apart is compared with another once or twice more. Trees are then searched only for links between what is not connected yet, which loses none.
+first compared with one other set only, one that shares most of a small sketch with
+it, and what stays apart once more. Trees are then searched only for links between
+what is not connected yet, which loses none.
 """
 
 from __future__ import annotations
@@ -29,8 +30,13 @@ from shiftlens.session import broadcast_if_small, stored
 LEAST_BITS = 512
 LEAF = 16
 NODE = 512
-#: Rounds in which sets are compared with a leader before trees are searched.
-STAR_ROUNDS = 3
+#: Rounds in which sets are compared with a leader before trees are searched, the
+#: shingles in a set's sketch, and how many of them must lead to the same set.
+STAR_ROUNDS = 2
+SKETCH = 8
+LEAST_LED = 3
+#: Two-number rows that may be broadcast, about 100 MB as a hash table.
+BROADCAST_ROWS = 2_000_000
 #: Shingles in so many documents of a batch come last in the order; at most COMMON_LISTED
 #: are listed. The order changes the work, never the result.
 COMMON_IN = 8
@@ -56,30 +62,31 @@ def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``bitmap`` and ``set_key``, equal for equal sets and NULL for empty ones.
 
-    ``common`` has, in one row of each batch, the shingles that many of its documents share.
+    ``sketch`` has the set's smallest hashes. ``common`` has, in one row of each batch, the shingles that many of its documents share.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("bitmap", pa.list_(pa.int64())), ("common", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("bitmap", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("common", pa.list_(pa.int64()))])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sizes, keys, bitmaps, seen = [], [], [], {}
+            sizes, keys, bitmaps, sketches, seen = [], [], [], [], {}
             for shingles in shingler.sets(t.as_py() for t in batch.column("text")):
                 sizes.append(len(shingles))
                 keys.append(_key(shingles) if len(shingles) else None)
                 seen[keys[-1]] = shingles
                 bitmaps.append(_bitmap(shingles))
+                sketches.append(shingles[:SKETCH].view("int64"))
             found, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
             common = [found[counts >= COMMON_IN].view("int64"), *[None] * (batch.num_rows - 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bitmaps, pa.list_(pa.int64())), pa.array(common, pa.list_(pa.int64()))], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bitmaps, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())), pa.array(common, pa.list_(pa.int64()))], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, n_shingles long, set_key long, bitmap array<long>, common array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, n_shingles long, set_key long, bitmap array<long>, sketch array<long>, common array<long>")
 
 
 def tree_roots(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """``root`` and ``set_key`` for every shingle that several different sets have among their first.
+    """``root`` and ``set_key`` for the first shingles of every set; equal sets may repeat them.
 
     Sets of n shingles that link share at least ``percent`` of n, so all but that many,
     and one more, are enough.
@@ -109,57 +116,7 @@ def tree_roots(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
             if roots:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(roots)), pa.array(np.concatenate(keys))], schema=rows)
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Drop repeated rows, and roots with one set, from sorted rows."""
-        root, key, before = np.zeros(0, "int64"), np.zeros(0, "int64"), None
-        for batch in _ended(batches):
-            last = batch is None
-            if not last:
-                root = np.concatenate([root, batch.column("root").to_numpy()])
-                key = np.concatenate([key, batch.column("set_key").to_numpy()])
-            new = np.ones(len(root), bool)
-            new[1:] = (root[1:] != root[:-1]) | (key[1:] != key[:-1])
-            root, key = root[new], key[new]
-            if not len(root):
-                continue
-            begins = np.ones(len(root), bool)
-            begins[1:] = root[1:] != root[:-1]
-            alone = begins & np.append(begins[1:], True)
-            alone[0] &= before != root[0]
-            out = len(root) if last else len(root) - 1  # the last row waits for what follows
-            keep = ~alone[:out]
-            yield pa.RecordBatch.from_arrays([pa.array(c[:out][keep]) for c in (root, key)], ["root", "set_key"])
-            before = root[out - 1] if out else before
-            root, key = root[out:], key[out:]
-
-    first_rows = docs.select("text").mapInArrow(first, "root long, set_key long")
-    return first_rows.repartition("root").sortWithinPartitions("root", "set_key").mapInArrow(shared, "root long, set_key long")
-
-
-def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
-def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_key`` and ``shingles`` of the documents that ``wanted`` names by ``doc_id`` and ``set_key``."""
-    schema = pa.schema([("set_key", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            keys, found = [], []
-            for key, shingles in zip(batch.column("set_key").to_pylist(), shingler.sets(t.as_py() for t in batch.column("text"))):
-                if _key(shingles) == key:
-                    keys.append(key)
-                    found.append(shingles.view("int64"))
-                if len(keys) == 1000:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], schema=schema)
-                    keys, found = [], []
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], schema=schema)
-
-    found = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(wanted), "doc_id").select("set_key", "text")
-    return found.mapInArrow(sets, "set_key long, shingles array<long>")
+    return docs.select("text").mapInArrow(first, "root long, set_key long")
 
 
 def _half(bitmap: Column) -> Column:
@@ -180,22 +137,41 @@ def possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
 
 
 def linked(pairs: DataFrame, docs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose shared shingles are at least ``percent`` of all theirs. ``pairs`` is a written table."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets = stored(full_sets(docs, stored(keys.join(marks, "set_key").select("set_key", "doc_id"), "wanted-sets")), "full-sets")
-    both = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("a_set")), "a").join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("b_set")), "b")
-    sizes = both.select("a", "b", F.size("a_set").alias("m"), F.size("b_set").alias("n"), F.size(F.array_intersect("a_set", "b_set")).alias("shared"))
-    return sizes.where(f"100 * shared >= {percent} * (m + n - shared)").select("a", "b")
+    """The pairs ``a`` and ``b`` whose shared shingles are at least ``percent`` of all theirs.
+
+    Texts travel to the comparison, as they compress and hashes don't.
+    """
+    named = lambda side: marks.select(F.col("set_key").alias(side), F.col("doc_id").alias(f"{side}_doc"))
+    pairs = stored(pairs.join(named("a"), "a").join(named("b"), "b"), "pairs")
+    texts = lambda side: docs.select(F.col("doc_id").cast("long").alias(f"{side}_doc"), F.col("text").alias(f"{side}_text"))
+    leaders = texts("b").join(broadcast_if_small(pairs.select("b_doc").distinct(), BROADCAST_ROWS), "b_doc")
+    both = texts("a").join(broadcast_if_small(pairs, BROADCAST_ROWS), "a_doc").join(leaders, "b_doc").select("a", "b", "a_text", "b_text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, known, other = Shingler(), None, None
+        for batch in batches:
+            links = []
+            for a, b, own, text in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), shingler.sets(t.as_py() for t in batch.column("a_text")), batch.column("b_text")):
+                if (b, text) != known:
+                    known, other = (b, text), next(shingler.sets([text.as_py()]))
+                shared = len(np.intersect1d(own, other, assume_unique=True))
+                # rows that repeat an id can have another text than the one that was meant
+                if 100 * shared >= percent * (len(own) + len(other) - shared) and (_key(own), _key(other)) == (a, b):
+                    links.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return both.mapInArrow(compare, "a long, b long")
 
 
 def star_pairs(members: DataFrame) -> DataFrame:
-    """For each set outside its roots' first component, one pair ``a`` and ``b`` with a set inside it.
+    """For each set outside its sketch's first component, at most one pair ``a`` and ``b`` with a set inside it.
 
-    The set that most of its roots lead to is taken, so there is at most a pair for each set.
+    ``members`` has a row of ``root``, ``set_key`` and ``component`` for each hash in a
+    sketch. The set that most of them lead to is taken.
     """
     leaders = members.groupBy("root").agg(F.min_by("set_key", F.struct("component", F.xxhash64("set_key"), "set_key")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-    led = members.join(leaders.where("low != high"), "root").where("component != low").groupBy("set_key", "leader").count()
-    return led.groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).withColumnRenamed("set_key", "a")
+    led = members.join(broadcast_if_small(leaders.where("low != high").select("root", "leader", "low"), BROADCAST_ROWS), "root").where("component != low").groupBy("set_key", "leader").count()
+    return led.where(F.col("count") >= LEAST_LED).groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).withColumnRenamed("set_key", "a")
 
 
 class Node:
@@ -267,6 +243,14 @@ def search_trees(members: DataFrame, percent: int) -> DataFrame:
     return whole.mapInArrow(descend, "a long, b long").unionByName(pairs).distinct()
 
 
+def in_groups(roots: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``root`` and ``set_key`` with the set's ``component`` so far, which is itself for a set without links."""
+    if groups is None:
+        return roots.select("root", "set_key", F.col("set_key").alias("component"))
+    joined = roots.join(broadcast_if_small(groups.withColumnRenamed("node", "set_key"), BROADCAST_ROWS), "set_key", "left")
+    return joined.select("root", "set_key", F.coalesce("component", "set_key").alias("component"))
+
+
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach, per row of ``docs``.
 
@@ -279,21 +263,24 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     often = sets.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
     listed = often.orderBy(F.desc("count"), "shingle").limit(COMMON_LISTED).toPandas()
     roots = stored(tree_roots(docs.where("doc_id IS NOT NULL"), listed["shingle"].to_numpy("int64"), percent), "tree-roots")
+    marks = stored(sets.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"), F.first("sketch").alias("sketch")), "set-marks")
 
-    marks = stored(sets.where("doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap")), "set-marks")
-
-    links, members = None, roots.select("root", "set_key", F.col("set_key").alias("component"))
+    links, groups = None, None
+    sketches = marks.select(F.explode("sketch").alias("root"), "set_key")
     for _ in range(STAR_ROUNDS):
-        found = linked(stored(possible(star_pairs(members), marks, percent), "pairs"), docs, marks, percent)
+        found = linked(star_pairs(stored(in_groups(sketches, groups), "sketches")), docs, marks, percent)
         links = stored(found if links is None else links.unionByName(found), "links")
         groups = connected_components(links)
-        members = roots.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("root", "set_key", F.coalesce("component", "set_key").alias("component"))
-        members = stored(members, "tree-members")
-    prints = members.groupBy("root").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("set_key") % 4_294_967_291).alias("x"), F.sum(F.xxhash64("set_key", F.lit(1)) % 4_294_967_279).alias("y"))
-    open_roots = prints.where("low != high").groupBy("n", "x", "y").agg(F.min("root").alias("root")).select("root", "n")
-    coarse = stored(marks.select("set_key", "size", F.when(F.size("bitmap") >= 32, _half(_half(F.col("bitmap")))).otherwise(F.col("bitmap")).alias("bitmap")), "coarse-bitmaps")
-    inside = members.join(open_roots, "root").join(coarse, "set_key")
-    more = linked(stored(possible(search_trees(inside, percent), marks, percent), "pairs"), docs, marks, percent)
+
+    members = in_groups(roots, groups)
+    spread = members.groupBy("root").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = stored(members.join(broadcast_if_small(stored(spread.select("root"), "open-roots"), BROADCAST_ROWS), "root").distinct(), "tree-members")
+    # of roots with the same members one is enough
+    prints = members.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_key") % 4_294_967_291).alias("x"), F.sum(F.xxhash64("set_key", F.lit(1)) % 4_294_967_279).alias("y"))
+    searched = stored(prints.groupBy("n", "x", "y").agg(F.min("root").alias("root")).select("root", "n"), "searched-roots")
+    coarse = marks.select("set_key", "size", F.when(F.size("bitmap") >= 32, _half(_half(F.col("bitmap")))).otherwise(F.col("bitmap")).alias("bitmap"))
+    inside = members.join(broadcast_if_small(searched, BROADCAST_ROWS), "root").join(coarse, "set_key")
+    more = linked(possible(stored(search_trees(inside, percent), "pairs"), marks, percent), docs, marks, percent)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
 
     ids = sets.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
