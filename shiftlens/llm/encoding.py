@@ -35,8 +35,9 @@ def bare_pieces(text: str) -> list[str]:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``pieces`` cuts a text where the tokenizer never merges. Strings of special
-    tokens inside a text are ordinary text.
+    ``pieces`` cuts a text where the tokenizer never merges. A text that holds one
+    of the tokenizer's added tokens, such as an end mark, is left to the library
+    whole, which gives each its own id.
     """
 
     def __init__(self, path: str, pieces) -> None:
@@ -48,15 +49,30 @@ class WordEncoder:
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = tokenizer.model.tokenize
+        self.tokenizer = tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content for token in added if not token.normalized]
+        self.added_normalized = [self.normalize(token.content) for token in added if token.normalized]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text as bytes; a missing text is an empty one."""
-        pieces = self.pieces(text or "")
+        text = text or ""
+        if self._holds_added(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        pieces = self.pieces(text)
         found = list(map(self.known.get, pieces))
         if None in found:
             found = [self._new(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
         return b"".join(found)
 
+    def _holds_added(self, text: str) -> bool:
+        if any(token in text for token in self.added):
+            return True
+        if not self.added_normalized:
+            return False
+        text = self.normalize(text)
+        return any(token in text for token in self.added_normalized)
+
     def _new(self, piece: str) -> bytes:
         """Ids of a piece: the tokenizer's own steps, with merged parts remembered."""
         ids = b""

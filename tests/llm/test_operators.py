@@ -27,7 +27,8 @@ def docs(spark):
     edited = prose(2, 300).split()
     edited[150] = "other"
     rows = [(0, None), (1, ""), (2, " \n\t "), (3, "one two"), (4, "One  TWO"), (5, prose(2, 300)), (6, " ".join(edited)), (7, long), (8, long), (8, long),
-            (9, "á \x1c b\x00 <|endoftext|>  </s>\n\n  c "), (10, prose(3, 40)), (None, prose(4, 40)), (11, "mail me@x.example.org, +1 (212) 555-0199 or 10.0.0.256 and 10.0.0.25")]
+            (9, "á \x1c b\x00 <|endoftext|>  </s>\n\n  c "), (10, prose(3, 40)), (None, prose(4, 40)), (11, "mail me@x.example.org, +1 (212) 555-0199 or 10.0.0.256 and 10.0.0.25"),
+            (12, "one<|endoftext|><|startoftext|> two  <|ENDOFTEXT|> <|endoftext|>\n")]
     return stored(spark.createDataFrame([(i, t, None, None, "x") for i, t in rows], DOCS), "docs")
 
 
@@ -38,7 +39,6 @@ def texts(docs):
 def library(name):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
