@@ -154,6 +154,20 @@ def test_licenses_are_found_anywhere(spark):
     assert {(r.doc_id, r.license) for r in licenses.scan_licenses(docs, licenses.notices(spark)).collect()} == {(2, "MIT"), (4, "Apache-2.0")}
 
 
+def test_every_notice_names_its_own_license(spark):
+    wrapped = [(i, f"{prose(i, 30)} {notice.replace(' ', chr(10))} {prose(i, 30)}", "en", "s", "x") for i, (_, notice) in enumerate(licenses.NOTICES)]
+    found = licenses.scan_licenses(spark.createDataFrame(wrapped, DOCS), licenses.notices(spark)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)}
+    assert {"BSD-3-Clause", "MPL-2.0", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "GPL-2.0-or-later", "ISC", "CC0-1.0", "Unlicense"} <= {r.license for r in found}
+
+
+def test_notices_without_usual_words_are_found(spark):
+    given = spark.createDataFrame([("own", "Everybody may copy these pages as often as they like")], "license string, notice string")
+    docs = spark.createDataFrame([(1, "So: everybody may copy\nthese pages as often as they like!", "en", "s", "x"), (2, prose(1, 50), "en", "s", "x")], DOCS)
+    assert [r.doc_id for r in licenses.scan_licenses(docs, given).collect()] == [1]
+    assert licenses.scan_licenses(docs, given.limit(0)).count() == 0
+
+
 def test_preferences_share_a_prompt_and_mask_answers(spark):
     turns = "array<struct<role:string,text:string>>"
     rows = [(1, [("user", "q"), ("assistant", "good")], [("user", "q"), ("assistant", "bad")]), (2, None, [("user", "q")]), (3, [("user", "q")], [("user", "q")])]
