@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shiftlens.session import broadcast_if_small, stored
 
 KINDS = ["email", "ip", "card", "phone", "context"]
-#: Words before an identifier that make up a pattern.
+#: Most words before an identifier that make up a pattern; the start of a line or text counts as one.
 WORDS = 3
 #: Different seeds that a pattern needs, the share of what follows it that must be identifiers, and scoring rounds.
 LEAST_SEEDS = 5
@@ -37,7 +37,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+WORD = re.compile(r"[^\x20\x09-\x0D]+|\n(?!\n)")
 
 
 def luhn(digits: str) -> bool:
@@ -67,22 +67,23 @@ def formed(text: str) -> list[tuple[str, int, int]]:
 
 
 def contexts(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds, and other words with a digit or an at sign, each with the words before it."""
+    """Seeds, and other words with a digit or an at sign, each with the one, two and three words before it."""
     words = list(WORD.finditer(text))
     starts = [w.start() for w in words]
-    before = lambda i: " ".join(w[0].lower() for w in words[i - WORDS : i]) if i >= WORDS else None
+    lower = ["\n", *(w[0].lower() for w in words)]
+    before = lambda i: [" ".join(lower[i + 1 - k : i + 1]) for k in range(1, min(WORDS, i + 1) + 1)]
     found, covered = [], set()
     for _, start, end in spans:
         first = bisect_right(starts, start) - 1
         covered.update(range(first, bisect_right(starts, end - 1)))
-        found.append({"start": start, "end": end, "instance": text[start:end].lower(), "pattern": before(first), "seed": True})
+        found.append({"start": start, "end": end, "instance": text[start:end].lower(), "patterns": before(first), "seed": True})
     for i, word in enumerate(words):
         if i not in covered and ("@" in word[0] or DIGIT.search(word[0])):
             bare = word[0].strip("\"'()[]{}<>,;:.!?")
             if len(bare) >= 4:
                 start = word.start() + word[0].index(bare)
-                found.append({"start": start, "end": start + len(bare), "instance": bare.lower(), "pattern": before(i), "seed": False})
-    return [f | {"slot": zlib.crc32(f["pattern"].encode()) % SLOTS} for f in found if f["pattern"]]
+                found.append({"start": start, "end": start + len(bare), "instance": bare.lower(), "patterns": before(i), "seed": False})
+    return [{**f, "pattern": p, "slot": zlib.crc32(p.encode()) % SLOTS} for f in found for p in f.pop("patterns")]
 
 
 def find_formed(docs: DataFrame) -> DataFrame:
@@ -115,10 +116,11 @@ def count_contexts(docs: DataFrame, slots: np.ndarray) -> DataFrame:
         for batch in batches:
             counts: dict[str, int] = {}
             for text in batch.column("text"):
-                words = [w.lower() for w in WORD.findall(text.as_py() or "")]
-                for context in map(" ".join, zip(*(words[i : len(words) - WORDS + i] for i in range(WORDS)))):
-                    if wanted[zlib.crc32(context.encode()) % SLOTS]:
-                        counts[context] = counts.get(context, 0) + 1
+                words = ["\n", *WORD.findall((text.as_py() or "").lower())]
+                for k in range(1, WORDS + 1):
+                    for context in map(" ".join, zip(*(words[i : len(words) - k + i] for i in range(k)))):
+                        if wanted[zlib.crc32(context.encode()) % SLOTS]:
+                            counts[context] = counts.get(context, 0) + 1
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["pattern", "total"])
 
     return docs.select("text").mapInArrow(count, "pattern string, total long").groupBy("pattern").agg(F.sum("total").alias("total"))

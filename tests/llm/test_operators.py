@@ -127,6 +127,14 @@ def test_personal_data_by_form_and_context(spark, docs):
     assert masked[8] == "so you can reach me at <context>, bye" and masked[9] == cued[9][1] and "<email> today" in masked[0]
 
 
+def test_short_cues_are_learned(spark):
+    cued = [(i, f"{prose(i, 9)}\nEmail: user{i}@mail.example.com\n{prose(i, 5)} name{i} Tel. +1 212 555 01{i}0") for i in range(10, 20)]  # made-up contacts
+    cued += [(20, "Email: user20_at_mail"), (21, f"{prose(1, 5)} other Tel. 5550199 {prose(2, 5)}")]
+    rows = spark.createDataFrame([(*r, "en", "s", "x") for r in cued], DOCS)
+    found = {r.doc_id: [r.text[s.start : s.end] for s in r.spans if s.kind == "context"] for r in personal_data.find_personal_data(rows).join(rows.select("doc_id", "text"), "doc_id").collect()}
+    assert found[20] == ["user20_at_mail"] and found[21] == ["5550199"] and found[10] == []
+
+
 def test_outliers_go_and_ordinary_texts_stay(spark):
     good = [(i, prose(i, 50 + i), "en", "web", "x") for i in range(80)]
     bad = [(100, " ".join(w + "$$$" for w in prose(5, 60).split()), "en", "web", "x"), (101, "a b c d e " * 20, "en", "web", "x"), (102, None, None, None, None)]
