@@ -27,6 +27,8 @@ WORDS = 3
 #: Different seeds that a pattern needs, the share of what follows it that must be identifiers, and scoring rounds.
 LEAST_SEEDS = 5
 CONFIDENT = 0.6
+#: The share from which even a short word, or one without digits, is taken for an identifier.
+SURE = 0.8
 ROUNDS = 3
 #: Slots of the table that picks out possible patterns while contexts are counted.
 SLOTS = 1 << 20
@@ -126,6 +128,46 @@ def count_contexts(docs: DataFrame, slots: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(count, "pattern string, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
 
 
+def followers(text: str, wanted: list[bool]) -> list[dict]:
+    """What follows patterns in the given slots: neighbouring words with digits, or one word."""
+    words = list(WORD.finditer(text))
+    lower = ["\n", *(w[0].lower() for w in words)]
+    found, spans = [], None
+    for i, word in enumerate(words):
+        before = [" ".join(lower[i + 1 - k : i + 1]) for k in range(1, min(WORDS, i + 1) + 1)] if word[0] != "\n" else []
+        before = [p for p in before if wanted[zlib.crc32(p.encode()) % SLOTS]]
+        if not before:
+            continue
+        spans = formed(text) if spans is None else spans
+        free = lambda w: not any(start < w.end() and w.start() < end for _, start, end in spans)
+        last = i
+        while DIGIT.search(words[last][0]) and last + 1 < len(words) and words[last][0][-1] not in ",;:.!?" and DIGIT.search(words[last + 1][0]) and free(words[last + 1]):
+            last += 1
+        whole = text[word.start() : words[last].end()]
+        bare = whole.strip("\"'[]{}<>,;:.!?" + "()" * (not ("(" in whole and ")" in whole)))
+        if bare and free(word):
+            start = word.start() + whole.index(bare)
+            plain = len(bare) < 4 or not ("@" in bare or DIGIT.search(bare))
+            found += [{"start": start, "end": start + len(bare), "pattern": p, "plain": plain} for p in before]
+    return found
+
+
+def find_followers(docs: DataFrame, slots: np.ndarray) -> DataFrame:
+    """``row_key`` and the ``followers`` of each row."""
+    schema = pa.schema([("row_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.string()), ("plain", pa.bool_())])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.zeros(SLOTS, bool)
+        flags[slots] = True
+        wanted = flags.tolist()
+        for batch in batches:
+            rows = [{"row_key": key.as_py(), **f} for key, text in zip(*batch.columns) for f in followers(text.as_py() or "", wanted)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    keyed = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"), "text")
+    return keyed.mapInArrow(find, "row_key long, start long, end long, pattern string, plain boolean")
+
+
 def score_patterns(edges: DataFrame, totals: DataFrame) -> DataFrame:
     """Patterns whose confidence stays high, from ``pattern``, ``instance`` and ``seed`` rows.
 
@@ -154,7 +196,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     slots = possible.select("slot").distinct().toPandas()["slot"].to_numpy("int64")  # at most SLOTS
     totals = count_contexts(docs, slots).join(possible.select("pattern"), "pattern")
     patterns = score_patterns(near.select("pattern", "instance", "seed"), totals)
-    learned = near.where("NOT seed").join(broadcast_if_small(patterns), "pattern").select("row_key", F.struct(F.lit("context").alias("kind"), "start", "end").alias("span"))
+    sure = patterns.select(F.pmod(F.crc32(F.col("pattern").cast("binary")), F.lit(SLOTS)).alias("slot")).distinct().toPandas()["slot"].to_numpy("int64")  # at most SLOTS
+    after = find_followers(docs if len(sure) else docs.limit(0), sure)
+    learned = after.join(broadcast_if_small(patterns), "pattern").where(~F.col("plain") | (F.col("confidence") >= SURE)).select("row_key", F.struct(F.lit("context").alias("kind"), "start", "end").alias("span"))
     learned = learned.distinct().groupBy("row_key").agg(F.sort_array(F.collect_list("span")).alias("learned"))
     both = found.join(learned, "row_key", "left")
     return both.select("row_key", "doc_id", F.col("spans").alias("base"), F.when(F.col("learned").isNull(), F.col("spans")).otherwise(F.concat("spans", "learned")).alias("spans"))

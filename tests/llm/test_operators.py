@@ -129,10 +129,11 @@ def test_personal_data_by_form_and_context(spark, docs):
 
 def test_short_cues_are_learned(spark):
     cued = [(i, f"{prose(i, 9)}\nEmail: user{i}@mail.example.com\n{prose(i, 5)} name{i} Tel. +1 212 555 01{i}0") for i in range(10, 20)]  # made-up contacts
-    cued += [(20, "Email: user20_at_mail"), (21, f"{prose(1, 5)} other Tel. 5550199 {prose(2, 5)}")]
+    cued += [(20, "Email: user20_at_mail"), (21, f"{prose(1, 5)} other Tel. 5550199 bye"), (22, "Tel. (212) 555-0199, bye"), (23, "Tel. 0207 946 0958 bye"), (24, "Email: somebody, bye")]
     rows = spark.createDataFrame([(*r, "en", "s", "x") for r in cued], DOCS)
     found = {r.doc_id: [r.text[s.start : s.end] for s in r.spans if s.kind == "context"] for r in personal_data.find_personal_data(rows).join(rows.select("doc_id", "text"), "doc_id").collect()}
     assert found[20] == ["user20_at_mail"] and found[21] == ["5550199"] and found[10] == []
+    assert (found[22], found[23], found[24]) == (["(212) 555-0199"], ["0207 946 0958"], ["somebody"])
 
 
 def test_outliers_go_and_ordinary_texts_stay(spark):
