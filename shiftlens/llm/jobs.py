@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm import licenses, neighbours, outliers, packing, personal_data, piece_spans, signature_tree, token_store, web_archive
+from shiftlens.llm import decontamination, licenses, neighbours, outliers, packing, personal_data, piece_spans, signature_tree, token_store, web_archive
 from shiftlens.llm.encoding import tokenizer_file
 from shiftlens.session import new_folder, stored
 
@@ -72,3 +72,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in documents."""
     return licenses.scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"), licenses.notices(spark))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which."""
+    docs, benchmark = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    found = decontamination.find_benchmark_passages(docs, benchmark)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -7,6 +7,7 @@ and hashing words is a handful of array operations and no loop over words.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -38,45 +39,76 @@ def _powers(factor: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype="uint64")
 
 
-class Shingler:
-    """Turns texts into sorted arrays of distinct shingle hashes.
+def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every ``n`` consecutive words, 1 to 5, along the last axis of their hashes."""
+    size = max(0, words.shape[-1] - n + 1)
+    shingles = np.zeros((*words.shape[:-1], size), "uint64")
+    for i, factor in enumerate(FACTORS[:n]):
+        shingles += words[..., i : i + size] * np.uint64(factor)
+    return _mixed(shingles)
 
-    Letters A-Z count as lower case and words end at ASCII white space. A text of
-    one to four words has one shingle, the whole sequence; without words it has none.
-    """
 
-    def __init__(self) -> None:
+class HashedWords(NamedTuple):
+    """Words of several texts: their hashes, the bytes that hold them in ``data``, and each text's first word and byte."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    data: np.ndarray
+    edges: np.ndarray
+    offsets: np.ndarray
+
+
+class WordHasher:
+    """Cuts texts into words at the bytes of ``gaps`` and hashes them; letters A-Z count as lower case."""
+
+    def __init__(self, gaps: Iterable[int]) -> None:
         self.values = _byte_values()
-        self.space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+        self.gap = np.isin(np.arange(256), list(gaps))
         self.up, self.down = _powers(BASE, 0), _powers(INVERSE, 0)
 
-    def sets(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """One array for each text, in order; a missing text is an empty one."""
+    def chunks(self, texts: Iterable[str | None]) -> Iterator[HashedWords]:
+        """The words of all texts in order, about ``CHUNK_BYTES`` at once; a missing text is an empty one."""
         held: list[bytes] = []
         size = 0
         for text in texts:
             data = (text or "").encode()
             if held and size + len(data) > CHUNK_BYTES:
-                yield from self._chunk(held)
+                yield self._hashed(held)
                 held, size = [], 0
             held.append(data)
             size += len(data) + 1
         if held:
-            yield from self._chunk(held)
+            yield self._hashed(held)
 
-    def _chunk(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+    def _hashed(self, texts: list[bytes]) -> HashedWords:
         data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", "u1")
         if len(self.up) < len(data):
             self.up, self.down = _powers(BASE, len(data)), _powers(INVERSE, len(data))
-        gap = self.space[data]
+        gap = self.gap[data]
         starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
         sums = np.cumsum(self.values[data] * self.up[: len(data)], dtype="uint64")
-        words = _mixed((sums[ends] - sums[starts]) * self.down[starts])
-        shingles = np.zeros(max(0, len(words) - WORDS + 1), "uint64")
-        for i, factor in enumerate(FACTORS):
-            shingles += words[i : i + len(shingles)] * np.uint64(factor)
-        shingles = _mixed(shingles)
-        edges = np.searchsorted(starts, np.cumsum([0, *[len(t) + 1 for t in texts]]))
+        offsets = np.cumsum([0, *[len(t) + 1 for t in texts]])
+        return HashedWords(_mixed((sums[ends] - sums[starts]) * self.down[starts]), starts, ends, data, np.searchsorted(starts, offsets), offsets)
+
+
+class Shingler:
+    """Turns texts into sorted arrays of distinct shingle hashes.
+
+    Letters A-Z count as lower case and words end at ASCII white space. A text of
+    one to four words has one shingle, the whole sequence; without words it has none.
+    """
+
+    def __init__(self) -> None:
+        self.hasher = WordHasher([9, 10, 11, 12, 13, 32])
+
+    def sets(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """One array for each text, in order; a missing text is an empty one."""
+        for chunk in self.hasher.chunks(texts):
+            yield from self._sets(chunk.hashes, chunk.edges)
+
+    def _sets(self, words: np.ndarray, edges: np.ndarray) -> Iterator[np.ndarray]:
+        shingles = shingle_hashes(words, WORDS)
         for first, last in zip(edges[:-1], edges[1:]):
             n = last - first
             if n >= WORDS:
