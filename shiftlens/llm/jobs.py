@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm import decontamination, licenses, neighbours, outliers, packing, personal_data, piece_spans, signature_tree, token_store, web_archive
+from shiftlens.llm import decontamination, licenses, neighbours, outliers, packing, personal_data, piece_spans, signature_tree, token_store, web_archive, whitening
 from shiftlens.llm.encoding import tokenizer_file
 from shiftlens.session import new_folder, stored
 
@@ -79,3 +79,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, benchmark = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
     found = decontamination.find_benchmark_passages(docs, benchmark)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every embedding's leading components at variance one, a row for each, with how much of the spread each explains."""
+    rows, fit, error = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components)
+    explained = F.array(*[F.lit(float(share)) for share in fit.values / fit.trace]) if len(fit.values) else F.array().cast("array<double>")
+    spread = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return spread.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
