@@ -30,6 +30,12 @@ class RidgeFit:
     coefs: np.ndarray  # shape (k, p)
     alpha: float
 
+    def of_fold(self, fold: int) -> Column:
+        """The prediction of one fold's model for any row."""
+        xs = F.array(*[F.col(c).cast("double") for c in self.features])
+        b = F.array(*[F.lit(float(v)) for v in self.coefs[fold]])
+        return F.lit(float(self.intercepts[fold])) + F.aggregate(F.zip_with(xs, b, lambda x, c: x * c), F.lit(0.0), lambda acc, v: acc + v)
+
     def fold_prediction(self, fold: Column) -> Column:
         if len(self.features) > 16:
             xs = F.array(*[F.col(c).cast("double") for c in self.features])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +11,13 @@ from shiftlens.functions.rowwise import clip
 from shiftlens.operators import ensemble, weights
 from shiftlens.operators.folds import fold_of
 from shiftlens.operators.huber import apply_lines, fit_group_huber
+from shiftlens.operators.linear import RidgeFit, fold_grams
 from shiftlens.operators.metrics import mse_columns
+from shiftlens.operators.simplex import simplex_qp
 from shiftlens.plans.common import Tables
 from shiftlens.plans.sql_fragments import BASE_STORE, clip_sql
 from shiftlens.plans.store_jobs import checked_export
-from shiftlens.session import new_folder
+from shiftlens.session import new_folder, stored
 from shiftlens.sources import store as store_io
 
 BLEND_MIX = {"gbm_leaf_base": 0.75, "ridge_both_a10": 0.25}
@@ -38,6 +41,17 @@ def components(t: Tables, report: bool = True) -> tuple[DataFrame, list[str]]:
     return rows, [r["component"] for r in rep if r["usable"]]
 
 
+def complete_components(t: Tables) -> tuple[DataFrame, list[str], list[str]]:
+    """Components whose runs are all complete, with the names of all complete runs; those left out are reported."""
+    complete = store_io.complete_run_names(t.latest, t.students)
+    partial = {r["component"]: r["runs"] for r in t.bags.where(~F.col("run").isin(complete)).groupBy("component")
+               .agg(F.sort_array(F.collect_set("run")).alias("runs")).collect()}
+    for name in sorted(partial):
+        print(f"component {name} left out: incomplete runs {partial[name]}")
+    rows, report = ensemble.bag(t.latest.where(F.col("run").isin(complete)), t.bags.where(~F.col("component").isin(list(partial))))
+    return rows, [r["component"] for r in report if r["usable"]], complete
+
+
 def bag_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of each usable component's runs per student; unusable ones are reported."""
     rows, _ = components(Tables(spark, folder))
@@ -179,23 +193,88 @@ def calibration_gain(spark: SparkSession, folder: str, run: str = CALIBRATED_RUN
     return spark.createDataFrame([(before, after)], "weighted_mse_before double, weighted_mse_after double")
 
 
+def add_residual(blend: DataFrame, residual: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
+    """``blend`` plus the share of ``residual``, out of 0, 0.05 to 1, with the lowest weighted error on labelled rows."""
+    both = blend.select(roles.KEY, roles.SPLIT, F.col("pred").alias("blend")).join(residual.select(roles.KEY, F.col("pred").alias("residual")), roles.KEY)
+    losses = ensemble.residual_losses(both.where(F.col(roles.SPLIT) == "train").join(labels, roles.KEY), "blend", "residual", ALPHAS)
+    alpha = ALPHAS[int(np.argmin(losses))]
+    return both.select(roles.KEY, roles.SPLIT, (F.col("blend") + alpha * F.col("residual")).alias("pred")), alpha
+
+
 def blend_and_calibrate(spark: SparkSession, folder: str, run_name: str = "blend_calibrated") -> DataFrame:
-    """Bag runs into components, fit simplex blend weights, save the blend as a
-    run, report the cross-fitted calibration gain, calibrate per year and
-    export validated test scores."""
+    """Bag complete runs into components, fit simplex blend weights, save the blend as a
+    run, add the residual run at its best step, report the cross-fitted calibration gain,
+    calibrate per year and export validated test scores."""
     t = Tables(spark, folder)
-    rows, names = components(t)
-    labels = weighted_labels(t)
+    rows, names, complete = complete_components(t)
+    labels = stored(weighted_labels(t), "weighted-labels")
     wide = ensemble.wide_train(rows, names, labels, name_col="component")
     w, loss = ensemble.fit_blend(wide, names)
     print({"blend_weights": w, "blend_loss": loss})
     blend = ensemble.weighted_sum(rows, w, name_col="component")
-    store = new_folder(spark, "store")
+    store = store_io.lasting_store(spark, folder)
     store_io.save_run(spark, store, blend.withColumn("fold", F.lit(None).cast("int")), run_name)
-    saved = store_io.read_store(spark, store).filter(F.col("run") == run_name).select(roles.KEY, roles.SPLIT, "pred")
-    before, after = cross_fitted_gain(saved, labels)
+    final = store_io.read_store(spark, store, [run_name]).select(roles.KEY, roles.SPLIT, "pred")
+    if RESIDUAL_RUN in complete:
+        final, alpha = add_residual(final, t.latest.where(F.col("run") == RESIDUAL_RUN), labels)
+        print({"residual_step": alpha})
+    final = stored(final, "corrected-blend")
+    before, after = cross_fitted_gain(final, labels)
     print({"calibration_gain": {"weighted_mse_before": before, "weighted_mse_after": after}})
-    cal = calibrate(saved, t.students, labels.select(roles.KEY, "y"))
-    test = cal.filter(F.col(roles.SPLIT) == "test")
-    out = checked_export(test, t.test, new_folder(spark, "export"), target="score")
-    return out
+    cal = calibrate(final, t.students, labels.select(roles.KEY, "y"))
+    return checked_export(cal.filter(F.col(roles.SPLIT) == "test"), t.test, new_folder(spark, "export"), target="score")
+
+
+STAGES = ("best_component", "blend", "residual", "calibrated")
+
+
+def ensemble_choices(gram: np.ndarray) -> np.ndarray:
+    """Coefficients of the first three stages, from a Gram matrix of [1, components in name order, residual, label]."""
+    p, r, y = gram[1:-2, 1:-2], gram[-2], gram[-1]
+    errors = p - y[1:-2] - y[1:-2][:, None] + y[-1]
+    best = np.zeros(len(p))
+    best[int(np.argmin(np.diag(errors)))] = 1.0
+    mix = simplex_qp(errors)
+    # what is left of the error after a step adds to it a square and takes away twice the overlap
+    overlap = r[-1] - mix @ r[1:-2]
+    alpha = ALPHAS[int(np.argmin([a * a * r[-2] - 2 * a * overlap for a in ALPHAS]))]
+    return np.array([[*best, 0.0], [*mix, 0.0], [*mix, alpha]])
+
+
+def stage_errors(wide: DataFrame, names: list[str], residual: str, k: int = 5, seed: int = 7) -> DataFrame:
+    """``stage``, ``fitted_mse`` and ``nested_mse`` of an ensemble's steps.
+
+    ``wide`` has a row per labelled student with the predictions ``names`` and ``residual``, ``y``, ``weight`` and the
+    cohort. One pass gives each fold's products, from which all choices are made once on all rows and once without each fold.
+    The lines of all these versions are fitted together.
+    """
+    rows = stored(wide.withColumn("fold", fold_of(F.col(roles.KEY), k, seed)), "stage-rows")
+    inputs = [*names, residual]
+    # the columns are renamed, as run names may hold any character
+    plain = rows.select(roles.KEY, roles.COHORT, "y", "weight", "fold", *[F.col(f"`{n}`").cast("double").alias(f"x{i}") for i, n in enumerate(inputs)])
+    features = [f"x{i}" for i in range(len(inputs))]
+    grams = fold_grams(plain, features, "y", "fold", k, "weight")
+    versions = [ensemble_choices(grams.sum(0) - g) for g in grams] + [ensemble_choices(grams.sum(0))]
+    stage = [RidgeFit(features, np.zeros(k + 1), np.array([v[i] for v in versions]), 0.0) for i in range(3)]
+
+    # version f leaves out fold f; version k leaves out none
+    version = F.explode(F.array(*[F.lit(f) for f in range(k + 1)])).alias("version")
+    copies = plain.select("*", version).withColumns({f"stage{i}": s.fold_prediction(F.col("version")) for i, s in enumerate(stage)})
+    group = F.concat_ws(":", "version", F.col(roles.COHORT).cast("string"))
+    copies = stored(copies.select("fold", "version", "y", "weight", group.alias("group"), "stage0", "stage1", "stage2"), "stage-versions")
+    lines = fit_group_huber(copies.where("fold != version"), "group", "stage2", "y")
+    preds = [F.col("stage0"), F.col("stage1"), F.col("stage2"), apply_lines(lines, F.col("group"), F.col("stage2"))]
+    error = lambda pred, chosen: F.sum(F.when(chosen, F.col("weight") * (F.col("y") - clip(pred)) ** 2)) / F.sum(F.when(chosen, F.col("weight")))
+    out = copies.agg(*[error(p, c).alias(f"{n}{i}") for i, p in enumerate(preds) for n, c in (("fitted", F.col("version") == k), ("nested", F.col("version") == F.col("fold")))]).first()
+    return rows.sparkSession.createDataFrame([(s, out[f"fitted{i}"], out[f"nested{i}"]) for i, s in enumerate(STAGES)], "stage string, fitted_mse double, nested_mse double")
+
+
+def nested_blend_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each ensemble step gains on rows that took no part in its choices, beside what it seems to gain."""
+    t = Tables(spark, folder)
+    rows, names, complete = complete_components(t)
+    if len(names) < 2 or RESIDUAL_RUN not in complete:
+        raise ValueError(f"needs two complete components and {RESIDUAL_RUN}, found {names}")
+    residual = t.latest.where(F.col("run") == RESIDUAL_RUN).select(F.lit(RESIDUAL_RUN).alias("component"), roles.SPLIT, roles.KEY, "pred")
+    wide = ensemble.wide_train(rows.unionByName(residual), [*names, RESIDUAL_RUN], weighted_labels(t), name_col="component")
+    return stage_errors(wide, names, RESIDUAL_RUN)

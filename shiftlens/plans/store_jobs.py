@@ -18,7 +18,7 @@ from shiftlens.operators.pairwise import pairwise_moments
 from shiftlens.operators.quantiles import exact_quantiles
 from shiftlens.plans.common import Tables
 from shiftlens.plans.sql_fragments import BASE_STORE, LATEST, clip_sql
-from shiftlens.session import new_folder
+from shiftlens.session import new_folder, stored
 from shiftlens.sources import store as store_io
 
 DEFAULT_RUN = "gbm_leaf_base"
@@ -411,17 +411,19 @@ def log_row(spark: SparkSession, t: Tables, run: str, when: _dt.date, params: di
         F.lit(when).alias("log_date"), F.lit(run).alias("run"), pm.alias("params"), "mse", "weighted_mse")
 
 
-def append_log(row: DataFrame, path: str) -> None:
-    row.write.mode("append").parquet(path)
+def log_line(spark: SparkSession, run: str, params: dict[str, str], mse: float, weighted_mse: float,
+             when: _dt.date | None = None) -> DataFrame:
+    """One log row from known errors."""
+    return spark.createDataFrame([(when or _dt.date.today(), run, params, mse, weighted_mse)], store_io.LOG_SCHEMA)
 
 
 def run_log_entry(spark: SparkSession, folder: str, run: str = LOG_RUN, when: _dt.date = LOG_DATE,
                   params: dict[str, str] | None = None) -> DataFrame:
-    """Append one experiment-log row for a run and return the log."""
+    """Append one experiment-log row for a run to the lasting log and return that row."""
     t = Tables(spark, folder)
-    path = new_folder(spark, "run_log")
-    append_log(log_row(spark, t, run, when, params or LOG_PARAMS), path)
-    return spark.read.parquet(path)
+    row = stored(log_row(spark, t, run, when, params or LOG_PARAMS), "log-row")
+    store_io.commit(spark, store_io.lasting_store(spark, folder), None, [], row)
+    return row
 
 
 RUN_LOG_ENTRY_SQL = f"""{BASE_STORE},

@@ -1,24 +1,34 @@
 """The prediction store: named runs of out-of-fold and test predictions.
 
 Rows are ``(run, split, student_id, fold, pred, written_at)``. A run may have
-been written several times; only its latest write is valid. The store written
-by this library is Parquet partitioned by ``run``, so loading a few runs prunes
-partitions and replacing one run rewrites only its partition.
+been written several times; only its latest write is valid.
+
+A store that this library writes is a folder of versions. Each save writes its rows to
+a folder of their own, partitioned by run, and then adds one small file to the list of
+commits that names what is now valid: several runs and their log rows at once. Readers
+follow the commits, so a save that fails changes nothing, a repeated one replaces its
+own runs only, and jobs that save different runs don't disturb each other.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlens import roles
-from shiftlens.session import broadcast_if_small
+from shiftlens.session import broadcast_if_small, read_if_there, workspace
 
 STORE_COLUMNS = ["run", "split", "student_id", "fold", "pred", "written_at"]
 STORE_SCHEMA = "run string, split string, student_id string, fold int, pred double, written_at timestamp_ntz"
 RUN_COLUMNS = ["run", "split", "student_id", "fold", "pred"]
+COMMIT_SCHEMA = "committed_at timestamp_ntz, version string, run string"
+LOG_SCHEMA = "log_date date, run string, params map<string,string>, mse double, weighted_mse double"
 
 
 def fail_if(cond: F.Column, message: F.Column | str) -> F.Column:
@@ -61,34 +71,71 @@ def load_runs(store: DataFrame, runs: list[str]) -> DataFrame:
     return picked
 
 
+def lasting_store(spark: SparkSession, folder: str) -> str:
+    """The place in the shared workspace where jobs keep the runs and the log of one folder of tables."""
+    return os.path.join(workspace(spark), f"runs-{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
+
+
+def commit(spark: SparkSession, path: str, rows: DataFrame | None, runs: list[str], log: DataFrame | None = None) -> None:
+    """Write ``rows`` of ``runs`` and ``log`` rows, then make them valid together.
+
+    The rows replace all earlier ones of these runs; log rows are added to the log."""
+    version = uuid.uuid4().hex
+    if rows is not None:
+        rows.select(*STORE_COLUMNS).write.partitionBy("run").parquet(os.path.join(path, "rows", version))
+    if log is not None:
+        log.write.parquet(os.path.join(path, "log", version))
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    named = [(now, version, run) for run in runs] + ([(now, version, None)] if log is not None else [])
+    spark.createDataFrame(named, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(path, "commits"))
+
+
 def write_store(store: DataFrame, path: str) -> None:
-    """Write a store partitioned by run (one folder per run)."""
-    store.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("run").parquet(path)
+    """Write whole runs, repeated writes and rows included, as one version."""
+    runs = [r["run"] for r in store.select("run").distinct().collect()]
+    commit(store.sparkSession, path, store, runs)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The whole store; run names stay text even where all of them are numbers."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
+def read_store(spark: SparkSession, path: str, runs: list[str] | None = None) -> DataFrame:
+    """The valid rows of all or the named runs; run names stay text even where all of them are numbers."""
+    commits = read_if_there(spark, os.path.join(path, "commits"), COMMIT_SCHEMA).where("run IS NOT NULL")
+    valid = commits.groupBy("run").agg(F.max_by("version", F.struct("committed_at", "version")).alias("version"))
+    held: dict[str, list[str]] = {}
+    for r in (valid if runs is None else valid.where(F.col("run").isin(runs))).collect():
+        held.setdefault(r["version"], []).append(r["run"])
+    parts = [spark.read.schema(STORE_SCHEMA).parquet(os.path.join(path, "rows", version)).where(F.col("run").isin(names)).select(*STORE_COLUMNS)
+             for version, names in sorted(held.items())]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], STORE_SCHEMA).select(*STORE_COLUMNS)
 
 
-def save_run(spark: SparkSession, path: str, rows: DataFrame, run: str,
-             written_at: _dt.datetime | None = None) -> None:
-    """Replace one run in a partitioned store, leaving other runs untouched.
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All log rows that were committed."""
+    commits = read_if_there(spark, os.path.join(path, "commits"), COMMIT_SCHEMA).where("run IS NULL")
+    folders = [os.path.join(path, "log", r["version"]) for r in commits.select("version").collect()]
+    return spark.read.schema(LOG_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], LOG_SCHEMA)
 
-    ``rows`` are ``(split, student_id, fold, pred)`` with one row per student;
-    a repeated student_id is refused before anything is written. Dynamic
-    partition overwrite swaps only the ``run=<name>`` folder.
+
+def save_runs(spark: SparkSession, path: str, runs: dict[str, DataFrame], log: DataFrame | None = None,
+              written_at: _dt.datetime | None = None) -> None:
+    """Replace the named runs in a store, all at once, leaving others untouched; ``log`` rows are added with them.
+
+    Each run's rows are ``(split, student_id, fold, pred)`` with one row per student; a
+    repeated student_id is refused and the store stays as it was.
     """
-    dup = rows.groupBy(roles.KEY).count().filter("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"run {run!r} has a repeated student_id: {dup[0][roles.KEY]}")
     stamp = written_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    out = (rows.select("split", roles.KEY, F.col("fold").cast("int"), F.col("pred").cast("double"))
-           .withColumn("run", F.lit(run))
-           .withColumn("written_at", F.lit(stamp).cast("timestamp_ntz")))
-    (out.select(*STORE_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(path))
+    rows = reduce(DataFrame.unionByName, [
+        r.select(F.lit(name).alias("run"), "split", roles.KEY, F.col("fold").cast("int"), F.col("pred").cast("double"),
+                 F.lit(stamp).cast("timestamp_ntz").alias("written_at")) for name, r in runs.items()])
+    dup = rows.groupBy("run", roles.KEY).count().filter("count > 1").limit(1).collect()
+    if dup:
+        raise ValueError(f"run {dup[0]['run']!r} has a repeated student_id: {dup[0][roles.KEY]}")
+    commit(spark, path, rows, list(runs), log)
+
+
+def save_run(spark: SparkSession, path: str, rows: DataFrame, run: str,
+             written_at: _dt.datetime | None = None) -> None:
+    """Replace one run; see ``save_runs``."""
+    save_runs(spark, path, {run: rows}, written_at=written_at)
 
 
 def run_coverage(latest: DataFrame, students: DataFrame) -> DataFrame:
