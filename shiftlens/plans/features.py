@@ -103,11 +103,10 @@ CORE_SET = ["project_quality_score", "technical_interview_score", "communication
 WEAK_LIST = roles.TECHNICAL + roles.SOFT + roles.CORE  # communication appears twice, as intended
 
 
-def core_interaction_features(spark: SparkSession, folder: str) -> DataFrame:
+def core_interactions(students: DataFrame) -> DataFrame:
     """Minimum, geometric mean and products over the core scores and the
     technical mean, weak-score counts and cohort interactions."""
-    t = Tables(spark, folder)
-    s = t.students.withColumn("_tm", rw.row_mean(roles.TECHNICAL))
+    s = students.withColumn("_tm", rw.row_mean(roles.TECHNICAL))
     core = CORE_SET + ["_tm"]
     c = F.col
     weak50 = rw.count_below(WEAK_LIST, 50)
@@ -126,6 +125,11 @@ def core_interaction_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def core_interaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The core interactions of every student."""
+    return core_interactions(Tables(spark, folder).students)
+
+
 def _core_sql():
     core = CORE_SET + ["tm"]
     w50 = " + ".join(f"CASE WHEN {x} < 50 THEN 1 ELSE 0 END" for x in WEAK_LIST)

@@ -271,7 +271,8 @@ def ingest_profiles(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def _ingest_sql():
     def cl(c):
-        return f"CASE WHEN trim({c}) = '' OR upper(trim({c})) = 'NA' THEN NULL ELSE trim({c}) END AS {c}"
+        trimmed = f"regexp_replace({c}, '^{profiles.SPACE}|{profiles.SPACE}$', '', 'g')"
+        return f"CASE WHEN {trimmed} = '' OR upper({trimmed}) = 'NA' THEN NULL ELSE {trimmed} END AS {c}"
     return (f"WITH u AS (SELECT DISTINCT *, 'train' AS split FROM train_profiles UNION ALL BY NAME "
             f"SELECT DISTINCT *, 'test' AS split FROM test_profiles), "
             f"ok AS (SELECT student_id FROM u GROUP BY 1 HAVING count(*) = 1) "

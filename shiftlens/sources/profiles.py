@@ -70,9 +70,13 @@ def students(spark: SparkSession, folder: str) -> DataFrame:
     return tag_splits(train, test)
 
 
+#: White space of every kind: line ends and tabs, and the separators of all scripts.
+SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
+
+
 def clean_category(col: F.Column) -> F.Column:
     """Trim white space; the token 'NA' (any case) and empty strings become NULL."""
-    t = F.trim(col)
+    t = F.regexp_replace(col, f"^{SPACE}|{SPACE}\\z", "")
     return F.when((t == "") | (F.upper(t) == "NA"), F.lit(None).cast("string")).otherwise(t)
 
 
