@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,18 @@ def _linear(a: float, b: np.ndarray, cols: list[str]) -> Column:
     return e
 
 
+def save_fit(spark: SparkSession, fit: RidgeFit, path: str) -> None:
+    """Write a fit's models, one row for each fold."""
+    rows = [(f, fit.features, float(a), [float(c) for c in b], fit.alpha) for f, (a, b) in enumerate(zip(fit.intercepts, fit.coefs))]
+    spark.createDataFrame(rows, "fold int, features array<string>, intercept double, coefs array<double>, alpha double").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_fit(df: DataFrame) -> RidgeFit:
+    """The fit behind a table that ``save_fit`` wrote."""
+    rows = df.orderBy("fold").collect()
+    return RidgeFit(list(rows[0]["features"]), np.array([r["intercept"] for r in rows]), np.array([r["coefs"] for r in rows]), rows[0]["alpha"])
+
+
 _GRAM_SCHEMA = T.StructType([
     T.StructField("fold", T.IntegerType()),
     T.StructField("i", T.IntegerType()),

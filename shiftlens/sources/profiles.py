@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftlens import roles
+from shiftlens.sources.csv_files import read_csv
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,32 +22,12 @@ def read_profiles(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     return read_table(spark, folder, "train_profiles"), read_table(spark, folder, "test_profiles")
 
 
-def read_split_csv(spark: SparkSession, train_path: str, test_path: str, schema: T.StructType | None = None,
-                   null_tokens: tuple[str, ...] = ("NA", "")) -> DataFrame:
-    """The labelled and unlabelled CSV files as one split-tagged table.
+def read_split_csv(spark: SparkSession, train_path: str, test_path: str, schema: T.StructType) -> DataFrame:
+    """The labelled and the unlabelled CSV files as one table with a ``split`` column.
 
-    Files have a header row, may start with a byte-order mark and may hold
-    quoted multi-line text (so each file is read whole by one task; many
-    files still read in parallel). ``schema`` describes the labelled file;
-    the unlabelled file has the same columns without the target. String
-    values equal to a null token (after trimming, any case) become NULL.
-    """
-    tokens = [t.upper() for t in null_tokens]
-
-    def read(path: str, sch: T.StructType | None) -> DataFrame:
-        r = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-             .option("encoding", "UTF-8"))
-        r = r.schema(sch) if sch is not None else r.option("inferSchema", True)
-        df = r.csv(path)
-        strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        return df.withColumns({c: F.when(~F.upper(F.trim(F.col(c))).isin(tokens), F.col(c)) for c in strings})
-
-    test_schema = None
-    if schema is not None:
-        test_schema = T.StructType([f for f in schema.fields if f.name != roles.TARGET])
-    return (read(train_path, schema).withColumn(roles.SPLIT, F.lit("train"))
-            .unionByName(read(test_path, test_schema).withColumn(roles.SPLIT, F.lit("test")),
-                         allowMissingColumns=True))
+    ``schema`` describes the labelled file; the target is NULL on unlabelled rows."""
+    return (read_csv(spark, train_path, schema).withColumn(roles.SPLIT, F.lit("train"))
+            .unionByName(read_csv(spark, test_path, schema).withColumn(roles.SPLIT, F.lit("test"))))
 
 
 def distinct_students(df: DataFrame, key: str = roles.KEY) -> DataFrame:

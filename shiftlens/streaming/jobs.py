@@ -7,8 +7,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftlens import roles
+from shiftlens.functions.rowwise import clip
+from shiftlens.operators import linear
+from shiftlens.plans import modelling
+from shiftlens.plans.common import Tables
 from shiftlens.plans.extraction import parsed
 from shiftlens.session import new_folder
 from shiftlens.sources import profiles
@@ -79,6 +84,24 @@ def stream_profile_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return clean.select(roles.KEY, roles.SPLIT, roles.TARGET, "department", "target_role", roles.COHORT)
 
 
+def score_stream(spark: SparkSession, folder: str, models: str, work: str, max_files: int | None = None) -> DataFrame:
+    """Scores of the students in ``folder`` as they arrive, from the saved ``models`` alone.
+
+    A student counts once, however often and late the row is repeated: the keys seen are kept in the stream's state. A run
+    with the same ``work`` folder goes on where the last one stopped."""
+    fit = linear.load_fit(spark.read.parquet(models))
+    arriving = file_stream(spark, folder, "test_profiles", _schema(spark, folder, "test_profiles"), max_files).dropDuplicates([roles.KEY])
+    land(arriving.select(roles.KEY, clip(fit.mean_prediction()).alias("score")), f"{work}/scores", f"{work}/checkpoint")
+    return read_landed(spark, f"{work}/scores", T.StructType.fromDDL(f"{roles.KEY} string, score double"))
+
+
+def stream_score_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the fold models of the core-score ridge once, save them, and score the unlabelled table as a stream."""
+    models = new_folder(spark, "fold-models")
+    linear.save_fit(spark, modelling.fold_models(Tables(spark, folder).students, modelling.RIDGE_FEATURES), models)
+    return score_stream(spark, folder, models, new_folder(spark, "stream_scores"))
+
+
 def _schema(spark: SparkSession, folder: str, name: str):
     p = os.path.join(folder, f"{name}.parquet")
     return spark.read.parquet(p if os.path.exists(p) else os.path.join(folder, name)).schema
