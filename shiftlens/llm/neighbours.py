@@ -3,7 +3,8 @@
 A pseudo-rotation, three rounds of random signs and a Hadamard transform, spreads a
 unit vector over all axes; its bucket is the nearest signed axis. Similar vectors
 often share one. Each of several tables rotates anew, a query looks into the buckets
-of its several nearest axes, and what it finds is ranked by the exact cosine.
+of its several nearest axes, and what it finds is ranked by the exact cosine. The few
+queries whose buckets hold too little are compared with every vector.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ TABLES = 6
 PROBES = 24
 #: Vectors of a bucket that one task compares; larger buckets are dealt into parts.
 PART = 4096
+#: Queries compared with every vector in one pass.
+SHORT = 1024
+#: Decimals of a cosine that count in its order: scaled copies of one vector differ beyond them.
+DECIMALS = 12
 
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -94,24 +99,26 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_
                     for table in range(TABLES):
                         axes = nearest_axes(x, table, probes)
                         width = axes.shape[1]
-                        yield pd.DataFrame({"table": table, "dims": dims, "axis": axes.ravel(), "vector": np.repeat(same["vector"].to_numpy(), width)})
+                        yield pd.DataFrame({"table": table, "dims": dims, "axis": axes.ravel(), "vector": np.repeat(same["vector"].to_numpy(), width), "least": np.repeat(same["least"].to_numpy(), width)})
 
         return buckets
 
-    ddl = "table int, dims int, axis int, vector binary"
+    ddl = "table int, dims int, axis int, vector binary, least long"
     key = ["table", "dims", "axis"]
-    held = stored(index.select("vector", "dims").mapInPandas(hashed(1), ddl), "index-buckets")
+    named_index = index.select("vector", "dims", F.col("ids")[0].alias("least"))
+    held = stored(named_index.mapInPandas(hashed(1), ddl), "index-buckets")
     parts = held.groupBy(*key).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))  # a row for each axis and table
     held = held.join(F.broadcast(parts), key).withColumn("part", F.pmod(F.xxhash64("vector"), "parts").cast("int")).drop("parts")
     dealt = parts.select(*key, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    probes = asked.mapInPandas(hashed(PROBES), ddl).join(F.broadcast(dealt), key)
+    probes = asked.withColumn("least", F.lit(0).cast("long")).mapInPandas(hashed(PROBES), ddl).join(F.broadcast(dealt), key)
 
     def compare(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if found.empty or wanted.empty:
             return pd.DataFrame({"query": [], "vector": [], "score": []})
+        found = found.sort_values("least")
         x, y = _matrix(wanted["vector"]), _matrix(found["vector"])
         scores = (x @ y.T) / np.linalg.norm(x, axis=1)[:, None] / np.linalg.norm(y, axis=1)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : 2 * k + 2]
+        best = np.argsort(-scores.round(DECIMALS), axis=1, kind="stable")[:, : 2 * k + 2]
         row = np.repeat(np.arange(len(x)), best.shape[1])
         best = best.ravel()
         exact = (x[row] * y[best]).sum(1) / (np.sqrt((x[row] ** 2).sum(1)) * np.sqrt((y[best] ** 2).sum(1)))
@@ -119,8 +126,23 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_
 
     where = [*key, "part"]
     compared = held.groupBy(*where).cogroup(probes.groupBy(*where)).applyInPandas(compare, "query binary, vector binary, score double").distinct()
+    compared = stored(compared, "compared-vectors")
+
+    found = compared.join(index.select("vector", F.size("ids").alias("n")), "vector").groupBy("query").agg(F.sum("n").alias("n"))
+    short = stored(asked.join(found.where(F.col("n") > k).select(F.col("query").alias("vector")), "vector", "left_anti"), "short-queries")
+    blocks = -(-short.count() // SHORT)
+    for block in range(blocks):
+        rest = short.where(F.pmod(F.xxhash64("vector"), F.lit(blocks)) == block).toPandas()
+
+        def compare_all(batches: Iterator[pd.DataFrame], rest: pd.DataFrame = rest) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for dims, same in batch.groupby("dims"):
+                    yield compare(same, rest[rest["dims"] == dims])
+
+        compared = compared.unionByName(named_index.mapInPandas(compare_all, "query binary, vector binary, score double"))
+    compared = compared.dropDuplicates(["query", "vector"])
     candidates = compared.join(index.select("vector", "ids"), "vector").select("query", "score", F.explode("ids").alias("vec_id"))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc(F.round("score", DECIMALS)), "vec_id")
     close = candidates.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found"))
 
     def to_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

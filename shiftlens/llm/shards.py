@@ -42,6 +42,26 @@ def shard_rows(entries: Iterable[tuple[bytes, dict]], schema: pa.Schema) -> Iter
     yield struct.pack(TRAILER, MAGIC, len(footer))
 
 
+def cut_at_line_feeds(parts: Iterable[bytes], limit: int = 8 << 20) -> Iterator[bytes]:
+    """The joined ``parts`` as rows of about ``limit`` bytes, each cut where a line feed belongs.
+
+    The text writer puts these back, so nothing but a last line feed is added to the file."""
+    held: list[bytes] = []
+    size = 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= limit:
+            joined = b"".join(held)
+            cut = joined.rfind(b"\n")
+            if cut >= 0:
+                yield joined[:cut]
+            held = [joined[cut + 1 :]]
+            size = len(held[0])
+    if held:
+        yield b"".join(held)
+
+
 def in_batches(rows: Iterable[bytes], limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Rows as Arrow batches of about ``limit`` bytes."""
     held: list[bytes] = []

@@ -1,6 +1,7 @@
 """WARC files of captured pages, with a two-level index of their captures.
 
-Pages with the same payload are stored once; the others become revisit records.
+Pages with the same payload are stored once; the others become revisit records. Each
+record is compressed by itself, so a single one can be read from the middle of a file.
 Captures are sorted by their URL with the host reversed, so a site's pages lie
 together, and cut into compressed blocks. Each index shard ends with a sparse
 directory of its blocks' first keys: a look-up searches the directory, reads one
@@ -22,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm.shards import RangeReader, in_batches, read_files, shard_index, shard_rows, write_bytes
+from shiftlens.llm.shards import RangeReader, cut_at_line_feeds, in_batches, read_files, shard_index, shard_rows, write_bytes
 
 BLOCK_CAPTURES = 256
+#: Window bits of zlib that stand for gzip, and bytes of a file unpacked at once.
+GZIP, PIECE = 31, 1 << 16
 END = b"\r\n\r\n"
 
 
@@ -68,7 +71,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, sha1: str, ref
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", min_bytes: int = 0) -> None:
-    """Write a record per row of ``page_id``, ``url`` and ``html`` into WARC files, one file per partition.
+    """Write a record per row of ``page_id``, ``url`` and ``html`` into WARC files of gzip members, one file per partition.
 
     A NULL ``html`` is an empty payload, a NULL ``url`` leaves the field out, and
     other columns are ignored. Rows that repeat a page are written again.
@@ -78,23 +81,25 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
         def rows():
             for batch in batches:
                 for page_id, url, html, sha1, refers_to in zip(*(batch.column(n) for n in ("page_id", "url", "html", "sha1", "refers_to"))):
-                    yield _record(page_id.as_py(), url.as_py(), html.as_py().encode(), sha1.as_py(), refers_to.as_py(), date)[:-1]  # the writer ends each row with a line feed
+                    yield zlib.compress(_record(page_id.as_py(), url.as_py(), html.as_py().encode(), sha1.as_py(), refers_to.as_py(), date), wbits=GZIP)
 
-        yield from in_batches(rows())
+        yield from in_batches(cut_at_line_feeds(rows()))
 
     write_bytes(with_responses(pages, min_bytes).mapInArrow(records, "value binary"), folder)
 
 
 def parse_record(data: memoryview, at: int = 0) -> dict:
-    """The WARC record that begins at ``at``: its fields, payload and length."""
-    size = 1024
-    while (split := bytes(data[at : at + size]).find(END)) < 0:
-        if at + size > len(data):
+    """The WARC record in the gzip member that begins at ``at``: its fields, payload and compressed length."""
+    unpacker, parts, end = zlib.decompressobj(wbits=GZIP), [], at
+    while not unpacker.eof:
+        if end >= len(data):
             raise ValueError("damaged WARC record")
-        size *= 4
-    fields = dict(re.findall(r"([\w-]+): ([^\r]*)", bytes(data[at : at + split]).decode()))
-    begin = at + split + len(END)
-    block = data[begin : begin + int(fields["Content-Length"])]
+        parts.append(unpacker.decompress(data[end : end + PIECE]))
+        end = min(end + PIECE, len(data))
+    record = b"".join(parts)
+    split = record.find(END)
+    fields = dict(re.findall(r"([\w-]+): ([^\r]*)", record[:split].decode()))
+    block = memoryview(record)[split + len(END) :][: int(fields["Content-Length"])]
     http = bytes(block[:512]).find(END)
     stored = re.search(rb"Content-Length: (\d+)", bytes(block[:http]))
     page = lambda name: int(m[1]) if (m := re.match(r"<urn:page:(\d+|-\d+)>", fields.get(name, ""))) else None
@@ -106,7 +111,7 @@ def parse_record(data: memoryview, at: int = 0) -> dict:
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
         "payload_bytes": int(stored[1]),
         "payload": block[http + len(END) :],
-        "length": begin + len(block) + len(END) - at,
+        "length": end - len(unpacker.unused_data) - at,
     }
 
 
@@ -120,7 +125,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
                 data, at, rows = memoryview(content.as_buffer()), 0, []
-                while at < len(data):
+                while at < len(data) - 1:  # a line feed ends the file
                     record = parse_record(data, at)
                     if record["record_type"] == "response":
                         digest = base64.b32encode(hashlib.sha1(record["payload"]).digest()).decode()

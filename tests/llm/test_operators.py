@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from shiftlens.llm import licenses, neighbours, outliers, packing, personal_data, piece_spans, preferences, signature_tree, token_store, web_archive
+from shiftlens.llm import licenses, neighbours, outliers, packing, personal_data, piece_spans, preferences, shards, signature_tree, token_store, web_archive
 from shiftlens.session import new_folder, stored
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -104,6 +104,12 @@ def test_archives_and_index_round_trip(spark):
     assert [bytes(r["payload"]) for r in web_archive.look_up(spark, archives, index, "http://a.example.com/")] == [b"same"]
 
 
+def test_archives_are_plain_gzip_but_for_a_last_line_feed():
+    members = [zlib.compress(os.urandom(n), wbits=31) for n in (0, 5000, 90, 20_000)]
+    rows = list(shards.cut_at_line_feeds(members, 3000))
+    assert len(rows) > 1 and b"".join(row + b"\n" for row in rows) == b"".join(members) + b"\n"
+
+
 def test_similar_groups_equal_brute_force(docs):
     sets = {}
     for i, text in texts(docs):
@@ -157,6 +163,17 @@ def test_nearest_vectors_recall(spark):
     assert got[0] == [50, 51, 52, 53, 54] and len(got) == 12 and hits >= 0.9 * 60
 
 
+def test_few_and_tied_vectors(spark):
+    x = np.random.default_rng(4).normal(size=(6, 64))
+    few = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(x)], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(few, few).groupBy("query_id").count().where("count = 5").count() == 6
+    copies = [(i, [float(v * (i + 1)) for v in x[0]]) for i in range(400)]
+    tied = spark.createDataFrame(copies, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(tied, tied.where("vec_id IN (0, 300)")).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4]
+    assert neighbours.nearest(few.limit(0), few).count() == 0
+
+
 def test_licenses_are_found_anywhere(spark):
     rows = [(0, None), (1, ""), (2, f"{prose(1, 50)}\nReleased under the MIT License. {prose(2, 50)}"), (3, "A licence to sing."), (4, "licensed under the apache license version 2.0")]
     docs = spark.createDataFrame([(*r, "en", "s", "x") for r in rows], DOCS)
