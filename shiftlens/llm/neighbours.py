@@ -128,8 +128,8 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_
     compared = held.groupBy(*where).cogroup(probes.groupBy(*where)).applyInPandas(compare, "query binary, vector binary, score double").distinct()
     compared = stored(compared, "compared-vectors")
 
-    found = compared.join(index.select("vector", F.size("ids").alias("n")), "vector").groupBy("query").agg(F.sum("n").alias("n"))
-    short = stored(asked.join(found.where(F.col("n") > k).select(F.col("query").alias("vector")), "vector", "left_anti"), "short-queries")
+    found = compared.groupBy("query").count()
+    short = stored(asked.join(found.where(F.col("count") > k).select(F.col("query").alias("vector")), "vector", "left_anti"), "short-queries")
     blocks = -(-short.count() // SHORT)
     for block in range(blocks):
         rest = short.where(F.pmod(F.xxhash64("vector"), F.lit(blocks)) == block).toPandas()
@@ -140,7 +140,8 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_
                     yield compare(same, rest[rest["dims"] == dims])
 
         compared = compared.unionByName(named_index.mapInPandas(compare_all, "query binary, vector binary, score double"))
-    compared = compared.dropDuplicates(["query", "vector"])
+    if blocks:
+        compared = compared.dropDuplicates(["query", "vector"])
     candidates = compared.join(index.select("vector", "ids"), "vector").select("query", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query").orderBy(F.desc(F.round("score", DECIMALS)), "vec_id")
     close = candidates.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found"))
