@@ -35,6 +35,8 @@ NODE = 512
 STAR_ROUNDS = 2
 SKETCH = 8
 LEAST_LED = 3
+#: Candidate pairs that a task holds to drop repeats among them.
+COMBINED_PAIRS = 1_000_000
 #: Two-number rows that may be broadcast, about 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
 #: Shingles in so many documents of a batch come last in the order; at most COMMON_LISTED
@@ -55,8 +57,14 @@ def _bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view("int64")
 
 
-def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
-    return np.bitwise_or.reduce(bitmap.reshape(-1, words), 0)
+def _bitmaps(column: pa.ListArray, words: int) -> np.ndarray:
+    """All bitmaps of a column, folded to ``words`` numbers each."""
+    values, sizes = column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
+    folded, starts = np.empty((len(sizes), words), "int64"), np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        folded[rows] = np.bitwise_or.reduce(values[starts[rows, None] + np.arange(size)].reshape(len(rows), -1, words), 1)
+    return folded
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -177,13 +185,12 @@ def star_pairs(members: DataFrame) -> DataFrame:
 class Node:
     """Documents below one root, in leaves of similar size with combined bitmaps."""
 
-    def __init__(self, members: list[dict], words: int) -> None:
-        members = sorted(members, key=lambda m: (m["size"], m["bitmap"]))
-        self.key = np.array([m["set_key"] for m in members])
-        self.size = np.array([m["size"] for m in members])
-        self.group = np.array([m["component"] for m in members])
-        self.bits = np.array([_folded(np.array(m["bitmap"]), words) for m in members]).view("uint64")
-        cuts = np.arange(0, len(members), LEAF)
+    def __init__(self, rows: pa.RecordBatch, words: int) -> None:
+        column = lambda name: rows.column(name).to_numpy(zero_copy_only=False)
+        bits = _bitmaps(rows.column("bitmap"), words)
+        order = np.lexsort([bits[:, 0], column("size")])
+        self.key, self.size, self.group, self.bits = column("set_key")[order], column("size")[order], column("component")[order], bits[order].view("uint64")
+        cuts = np.arange(0, len(order), LEAF)
         self.leaves = [slice(c, c + LEAF) for c in cuts]
         self.any = np.bitwise_or.reduceat(self.bits, cuts)
         self.least, self.most = np.minimum.reduceat(self.size, cuts), np.maximum.reduceat(self.size, cuts)
@@ -214,33 +221,83 @@ def search(left: Node, right: Node, percent: int) -> Iterator[tuple[np.ndarray,
         yield left.key[rows][i], right.key[columns[j]]
 
 
+def node_meetings(members: DataFrame, percent: int) -> DataFrame:
+    """A row for each document of each two nodes to compare: ``members`` with ``meeting`` and the ``side`` it stands on, 3 for both.
+
+    Up to ``NODE`` documents below a root are one node, which meets itself. More are dealt by size band and hash into nodes
+    of about ``NODE``, so a root shared by very many of them becomes many meetings, not one task.
+    """
+    entry = ["first", "root", "meeting", "side", "set_key", "size", "component", "bitmap"]
+    whole = members.where(F.col("n") <= NODE).withColumns({"meeting": F.lit(0).cast("long"), "side": F.lit(3)})
+    crowded = members.where(F.col("n") > NODE).withColumn("band", F.floor(F.log("size") / F.log(F.lit(100 / percent))))
+    parts = crowded.groupBy("root", "band").agg(F.ceil(F.count("*") / NODE).alias("parts"))
+    dealt = crowded.join(parts, ["root", "band"]).withColumn("part", F.pmod(F.xxhash64("set_key"), "parts"))
+    nodes = stored(dealt.groupBy("root", "band", "part").agg(F.min("component").alias("low"), F.max("component").alias("high")), "tree-nodes")
+    own = nodes.select("root", F.explode(F.array("band", F.col("band") + 1)).alias("band"), *[F.col(c).alias(f"own_{c}") for c in ("band", "part", "low", "high")])
+    met = own.join(nodes, ["root", "band"]).where("own_band < band OR own_part <= part").where("NOT (low = high AND own_low = own_high AND low = own_low)")
+    met = met.withColumn("meeting", F.xxhash64("own_band", "own_part", "band", "part"))
+    alone = (F.col("own_band") == F.col("band")) & (F.col("own_part") == F.col("part"))
+    seats = met.select("root", "meeting", F.inline(F.when(alone, F.array(F.struct("band", "part", F.lit(3).alias("side")))).otherwise(
+        F.array(F.struct(F.col("own_band").alias("band"), F.col("own_part").alias("part"), F.lit(1).alias("side")), F.struct("band", "part", F.lit(2).alias("side"))))))
+    return whole.select(entry).unionByName(dealt.join(seats, ["root", "band", "part"]).select(entry))
+
+
 def search_trees(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` among ``root``, its ``n`` members, ``set_key``, ``size``, ``component`` and ``bitmap``.
+    """Candidate pairs ``a`` < ``b`` among ``root``, its ``n`` members and the ``first`` of them, ``set_key``, ``size``, ``component`` and ``bitmap``.
 
-    Up to ``NODE`` documents below a root are one node. More are dealt by size band and hash into nodes of about ``NODE``,
-    so a root shared by very many of them becomes many pairs of nodes, not one task.
+    Similar documents meet below many roots. Roots with the same first member are searched by the same task as far as
+    its size allows, so that most repeats of a pair are dropped before pairs are shuffled.
     """
-    entry = F.struct("set_key", "size", "component", "bitmap")
-    whole = members.where(F.col("n") <= NODE).groupBy("root").agg(F.collect_list(entry).alias("own")).select("own", F.col("own").alias("members"))
-    members = members.where(F.col("n") > NODE).withColumn("band", F.floor(F.log("size") / F.log(F.lit(100 / percent))))
-    parts = members.groupBy("root", "band").agg(F.ceil(F.count("*") / NODE).alias("parts"))
-    dealt = members.join(parts, ["root", "band"]).withColumn("part", F.pmod(F.xxhash64("set_key"), "parts"))
-    nodes = stored(dealt.groupBy("root", "band", "part").agg(
-        F.collect_list(entry).alias("members"),
-        F.min("component").alias("low"), F.max("component").alias("high")), "tree-nodes")
-    left = nodes.select("root", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("band").alias("own_band"), F.col("part").alias("own_part"), F.col("members").alias("own"), F.col("low").alias("own_low"), F.col("high").alias("own_high"))
-    met = left.join(nodes, ["root", "band"]).where("own_band < band OR own_part <= part").where("NOT (low = high AND own_low = own_high AND low = own_low)")
+    place = ["first", "root", "meeting"]
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, other in zip(batch.column("own"), batch.column("members")):
-                own, other = own.as_py(), other.as_py()
-                words = min(len(m["bitmap"]) for m in own + other)
-                for a, b in search(Node(own, words), Node(other, words), percent):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    pairs = met.select("own", "members").repartition(F.rand(7)).mapInArrow(descend, "a long, b long")
-    return whole.mapInArrow(descend, "a long, b long").unionByName(pairs).distinct()
+        found, size = [], 0
+        for rows in _runs(batches, place):
+            side = rows.column("side").to_numpy()
+            words = int(np.diff(rows.column("bitmap").offsets.to_numpy()).min())
+            left = Node(rows.filter(pa.array(side & 1 > 0)), words)
+            right = left if side[0] == 3 else Node(rows.filter(pa.array(side & 2 > 0)), words)
+            for a, b in search(left, right, percent):
+                found.append(np.stack([np.minimum(a, b), np.maximum(a, b)], 1))
+                size += len(a)
+            if size > COMBINED_PAIRS:
+                found = [_distinct(found)]
+                size = len(found[0])
+                if size > COMBINED_PAIRS // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(found[0][:, i]) for i in (0, 1)], ["a", "b"])
+                    found, size = [], 0
+        if size:
+            pairs = _distinct(found)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, i]) for i in (0, 1)], ["a", "b"])
+
+    rows = node_meetings(members, percent).repartitionByRange(*place).sortWithinPartitions(*place)
+    return rows.mapInArrow(descend, "a long, b long").distinct()
+
+
+def _distinct(pairs: list[np.ndarray]) -> np.ndarray:
+    """The different rows of arrays of two columns."""
+    rows = np.concatenate(pairs)
+    rows = rows[np.lexsort([rows[:, 1], rows[:, 0]])]
+    return rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(1)])]
+
+
+def _runs(batches: Iterator[pa.RecordBatch], place: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of sorted batches, cut where a column of ``place`` changes."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        changes = np.zeros(rows.num_rows - 1, bool)
+        for name in place:
+            values = rows.column(name).to_numpy()
+            changes |= values[1:] != values[:-1]
+        cuts = [0, *(np.flatnonzero(changes) + 1)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield rows.slice(start, end - start)
+        rest = rows.slice(cuts[-1])
+    if rest is not None:
+        yield rest
 
 
 def in_groups(roots: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -276,8 +333,8 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     spread = members.groupBy("root").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     members = stored(members.join(broadcast_if_small(stored(spread.select("root"), "open-roots"), BROADCAST_ROWS), "root").distinct(), "tree-members")
     # of roots with the same members one is enough
-    prints = members.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_key") % 4_294_967_291).alias("x"), F.sum(F.xxhash64("set_key", F.lit(1)) % 4_294_967_279).alias("y"))
-    searched = stored(prints.groupBy("n", "x", "y").agg(F.min("root").alias("root")).select("root", "n"), "searched-roots")
+    prints = members.groupBy("root").agg(F.count("*").alias("n"), F.min("set_key").alias("first"), F.sum(F.xxhash64("set_key") % 4_294_967_291).alias("x"), F.sum(F.xxhash64("set_key", F.lit(1)) % 4_294_967_279).alias("y"))
+    searched = stored(prints.groupBy("n", "first", "x", "y").agg(F.min("root").alias("root")).select("root", "n", "first"), "searched-roots")
     coarse = marks.select("set_key", "size", F.when(F.size("bitmap") >= 32, _half(_half(F.col("bitmap")))).otherwise(F.col("bitmap")).alias("bitmap"))
     inside = members.join(broadcast_if_small(searched, BROADCAST_ROWS), "root").join(coarse, "set_key")
     more = linked(possible(stored(search_trees(inside, percent), "pairs"), marks, percent), docs, marks, percent)
