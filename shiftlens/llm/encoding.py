@@ -7,24 +7,35 @@ import re
 import sys
 import types
 from array import array
+from collections.abc import Callable
 
 #: Distinct words kept per Python worker, to bound its memory; frequent words come early.
 MAX_WORDS = 600_000
 
-_GLUED = re.compile(r"\s(?= )| (?=\s)")
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
+#: Marks the first piece of a text. A lone surrogate is in no text that Spark holds.
+FIRST = "\ud800"
+#: White space that byte-level tokenizers may take as one token: three in a row, or two at the end.
+_LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
+_BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
 
 
 def spaced_pieces(text: str) -> list[str]:
-    """Cut before each single space that separates two words.
+    """Cut before spaces and line feeds; ``spaced_text`` gives each piece's own text.
 
-    Byte-level tokenizers glue a space to the word that follows and never merge
-    over such a cut, so the pieces' ids in a row are the ids of the text.
+    Byte-level tokenizers glue one space to the word that follows and never merge over
+    such a cut, so the pieces' ids in a row are the ids of the text. Texts with longer
+    gaps are cut at single spaces only.
     """
-    if _GLUED.search(text):
-        return _BEFORE_WORD.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    pieces = _BEFORE_WORD.split(text) if _LONG_GAP.search(text) else text.replace("\n", " \n").split(" ")
+    pieces[0] = FIRST + pieces[0]
+    return pieces
+
+
+def spaced_text(piece: str) -> str:
+    """The part of the text that a piece of ``spaced_pieces`` stands for."""
+    if piece.startswith(FIRST):
+        return piece[1:]
+    return piece if piece.startswith("\n") else " " + piece
 
 
 def bare_pieces(text: str) -> list[str]:
@@ -35,15 +46,16 @@ def bare_pieces(text: str) -> list[str]:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``pieces`` cuts a text where the tokenizer never merges. A text that holds one
+    ``pieces`` cuts a text where the tokenizer never merges, and ``text_of`` gives the
+    text that a piece stands for. A text that holds one
     of the tokenizer's added tokens, such as an end mark, is left to the library
     whole, which gives each its own id.
     """
 
-    def __init__(self, path: str, pieces) -> None:
+    def __init__(self, path: str, pieces: Callable[[str], list[str]], text_of: Callable[[str], str] = str) -> None:
         from tokenizers import Tokenizer
 
-        self.pieces = pieces
+        self.pieces, self.text_of = pieces, text_of
         self.known, self.parts = _tables(path)
         tokenizer = Tokenizer.from_file(path)
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
@@ -75,8 +87,8 @@ class WordEncoder:
 
     def _new(self, piece: str) -> bytes:
         """Ids of a piece: the tokenizer's own steps, with merged parts remembered."""
-        ids = b""
-        for part, _ in self.split(self.normalize(piece)) if piece else ():
+        ids, text = b"", self.text_of(piece)
+        for part, _ in self.split(self.normalize(text)) if text else ():
             merged = self.parts.get(part)
             if merged is None:
                 merged = array("I", [token.id for token in self.merge(part)]).tobytes()

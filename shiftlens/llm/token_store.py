@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftlens.llm.encoding import WordEncoder, spaced_pieces
+from shiftlens.llm.encoding import WordEncoder, spaced_pieces, spaced_text
 from shiftlens.llm.shards import RangeReader, in_batches, read_files, shard_index, shard_rows, write_bytes
 
 #: The dictionary is trained on at most this many id arrays of at most CHUNK ids.
@@ -36,7 +36,7 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str) -> zstandard.ZstdComp
     spread = max(1, docs.count() // TRAINING_ARRAYS)
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path, spaced_pieces)
+        encoder = WordEncoder(tokenizer_path, spaced_pieces, spaced_text)
         for batch in batches:
             for text in batch.column("text"):
                 ids = encoder.encode(text.as_py())
@@ -69,7 +69,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("dictionary", pa.string())])
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path, spaced_pieces)
+        encoder = WordEncoder(tokenizer_path, spaced_pieces, spaced_text)
         press = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(content, raw))
 
         def entries():
