@@ -21,15 +21,12 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
                 max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
-    ``name`` is either a sub-folder of files or a single ``<name>.parquet`` file.
+    The table is a file or a folder ``<name>.parquet``, or a folder ``<name>``, on any file system.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    sub = os.path.join(folder, name)
-    if os.path.isdir(sub) or not os.path.exists(os.path.join(folder, f"{name}.parquet")):
-        return reader.parquet(sub)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}{{,.parquet}}"))
 
 
 def land(stream: DataFrame, out: str, checkpoint: str, until_available: bool = True) -> None:
