@@ -24,8 +24,7 @@ from shiftlens.streaming.landing import file_stream, land, read_landed
 def run_store_stream(spark: SparkSession, folder: str, work: str, max_files: int | None = None) -> DataFrame:
     """Land the store's writes as they arrive; the result keeps, per run, only
     its latest write (a later write replaces every earlier row of the run)."""
-    schema = profiles.read_table(spark, folder, "run_predictions").schema if os.path.exists(
-        os.path.join(folder, "run_predictions.parquet")) else spark.read.parquet(os.path.join(folder, "run_predictions")).schema
+    schema = _schema(spark, folder, "run_predictions")
     land(file_stream(spark, folder, "run_predictions", schema, max_files), f"{work}/landed", f"{work}/checkpoint")
     return latest_writes(read_landed(spark, f"{work}/landed", schema))
 
@@ -103,8 +102,7 @@ def stream_score_students(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _schema(spark: SparkSession, folder: str, name: str):
-    p = os.path.join(folder, f"{name}.parquet")
-    return spark.read.parquet(p if os.path.exists(p) else os.path.join(folder, name)).schema
+    return spark.read.parquet(os.path.join(folder, f"{name}{{,.parquet}}")).schema
 
 
 def _reference_sql():
