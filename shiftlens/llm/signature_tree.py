@@ -67,6 +67,13 @@ def _bitmaps(column: pa.ListArray, words: int) -> np.ndarray:
     return folded
 
 
+def _frequent(shingles: np.ndarray) -> np.ndarray:
+    """The values that stand ``COMMON_IN`` times or more in ``shingles``, which gets sorted in place."""
+    shingles.sort()
+    last = shingles[COMMON_IN - 1:]
+    return np.unique(last[last == shingles[:len(last)]])
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``bitmap`` and ``set_key``, equal for equal sets and NULL for empty ones.
 
@@ -85,9 +92,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 keys.append(_key(shingles) if len(shingles) else None)
                 seen[keys[-1]] = shingles
                 bitmaps.append(_bitmap(shingles))
-                sketches.append(shingles[:SKETCH].view("int64"))
-            found, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
-            common = [found[counts >= COMMON_IN].view("int64"), *[None] * (batch.num_rows - 1)]
+                sketches.append(shingles[:SKETCH].view("int64").copy())
+            common = [_frequent(np.concatenate(list(seen.values()))).view("int64"), *[None] * (batch.num_rows - 1)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bitmaps, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())), pa.array(common, pa.list_(pa.int64()))], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, n_shingles long, set_key long, bitmap array<long>, sketch array<long>, common array<long>")

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from shiftlens.llm import signature_tree
@@ -38,3 +39,12 @@ def test_chains_and_shared_passages(spark, monkeypatch, node, combined):
     got = signature_tree.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in got.collect()} == groups_of(texts)
     assert 12 <= len(set(groups_of(texts).values())) < len(texts)
+
+
+def test_frequent_shingles_equal_a_count():
+    values = np.random.default_rng(3).integers(0, 40, 300).astype("uint64")
+    found, counts = np.unique(values, return_counts=True)
+    want = found[counts >= signature_tree.COMMON_IN]
+    assert 0 < len(want) < len(found)
+    assert signature_tree._frequent(values).tolist() == want.tolist()
+    assert signature_tree._frequent(values[:3]).tolist() == []
