@@ -9,7 +9,8 @@ are followed downwards as long as the largest possible overlap allows a link.
 Groups of near copies would still give a pair for every two members. So each set is
 first compared with one other set only, one that shares most of a small sketch with
 it, and what stays apart once more. Trees are then searched only for links between
-what is not connected yet, which loses none.
+what is not connected yet, which loses none: first for the closest candidate of each
+group, as one link joins two groups whatever their size, and then for all that is left.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ NODE = 512
 STAR_ROUNDS = 2
 SKETCH = 8
 LEAST_LED = 3
+#: Roots of a set that its pairs are known by, so that a pair is given below one root only.
+KNOWN_ROOTS = 32
 #: Candidate pairs that a task holds to drop repeats among them.
 COMBINED_PAIRS = 1_000_000
 #: Two-number rows that may be broadcast, about 100 MB as a hash table.
@@ -67,6 +70,14 @@ def _bitmaps(column: pa.ListArray, words: int) -> np.ndarray:
     return folded
 
 
+def _padded(column: pa.ListArray, filler: int) -> np.ndarray:
+    """The lists of a column as rows of equal width, with ``filler`` behind the shorter ones."""
+    values, sizes = column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
+    rows = np.full((len(sizes), max(1, sizes.max(initial=0))), filler, "int64")
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = values
+    return rows
+
+
 def _frequent(shingles: np.ndarray) -> np.ndarray:
     """The values that stand ``COMMON_IN`` times or more in ``shingles``, which gets sorted in place."""
     shingles.sort()
@@ -198,6 +209,7 @@ class Node:
         self.key, self.size, self.group, self.bits = column("set_key")[order], column("size")[order], column("component")[order], bits[order].view("uint64")
         cuts = np.arange(0, len(order), LEAF)
         self.leaves = [slice(c, c + LEAF) for c in cuts]
+        self.earlier = _padded(rows.column("earlier"), rows.column("root")[0].as_py())[order]
         self.any = np.bitwise_or.reduceat(self.bits, cuts)
         self.least, self.most = np.minimum.reduceat(self.size, cuts), np.maximum.reduceat(self.size, cuts)
 
@@ -209,8 +221,11 @@ def _may_link(own: np.ndarray, missing: np.ndarray, least: np.ndarray, most: np.
     return (100 + percent) * overlap >= percent * (own + np.maximum(least, overlap))
 
 
-def search(left: Node, right: Node, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of keys from different groups that the bitmaps don't rule out."""
+def search(left: Node, right: Node, root: int, percent: int) -> Iterator[np.ndarray]:
+    """Pairs from different groups that the bitmaps don't rule out and that no earlier root has.
+
+    One row for each: both keys, both groups, and how much of the two may be shared, in millionths.
+    """
     for rows in left.leaves:
         own, bits = left.size[rows], left.bits[rows]
         missing = np.bitwise_count(bits[:, None] & ~right.any[None]).sum(2, dtype="int64")
@@ -224,7 +239,18 @@ def search(left: Node, right: Node, percent: int) -> Iterator[tuple[np.ndarray,
         overlap = np.minimum(own[:, None] - here, size - there)
         may = ((100 + percent) * overlap >= percent * (own[:, None] + size)) & (left.group[rows][:, None] != right.group[columns])
         i, j = np.nonzero(may)
-        yield left.key[rows][i], right.key[columns[j]]
+        earlier, others = left.earlier[rows][i][:, :, None], right.earlier[columns[j]][:, None]
+        new = ~((earlier == others) & (earlier != root)).any((1, 2))
+        i, j = i[new], j[new]
+        shared = 1_000_000 * overlap[i, j] // (own[i] + size[j])
+        yield np.stack([left.key[rows][i], right.key[columns[j]], left.group[rows][i], right.group[columns[j]], shared], 1)
+
+
+def closest_of_each(pairs: np.ndarray) -> np.ndarray:
+    """Each group's row with the most shared, among rows of ``search``; its own side comes first."""
+    both = np.concatenate([pairs, pairs[:, [1, 0, 3, 2, 4]]])
+    both = both[np.lexsort([both[:, 1], both[:, 0], -both[:, 4], both[:, 2]])]
+    return both[np.concatenate([[True], both[1:, 2] != both[:-1, 2]])[:len(both)]]
 
 
 def node_meetings(members: DataFrame, percent: int) -> DataFrame:
@@ -233,7 +259,7 @@ def node_meetings(members: DataFrame, percent: int) -> DataFrame:
     Up to ``NODE`` documents below a root are one node, which meets itself. More are dealt by size band and hash into nodes
     of about ``NODE``, so a root shared by very many of them becomes many meetings, not one task.
     """
-    entry = ["first", "root", "meeting", "side", "set_key", "size", "component", "bitmap"]
+    entry = ["root", "meeting", "side", "set_key", "size", "component", "bitmap", "earlier"]
     whole = members.where(F.col("n") <= NODE).withColumns({"meeting": F.lit(0).cast("long"), "side": F.lit(3)})
     crowded = members.where(F.col("n") > NODE).withColumn("band", F.floor(F.log("size") / F.log(F.lit(100 / percent))))
     parts = crowded.groupBy("root", "band").agg(F.ceil(F.count("*") / NODE).alias("parts"))
@@ -248,43 +274,49 @@ def node_meetings(members: DataFrame, percent: int) -> DataFrame:
     return whole.select(entry).unionByName(dealt.join(seats, ["root", "band", "part"]).select(entry))
 
 
-def search_trees(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` among ``root``, its ``n`` members and the ``first`` of them, ``set_key``, ``size``, ``component`` and ``bitmap``.
+def with_earlier_roots(members: DataFrame) -> DataFrame:
+    """``members`` with ``earlier``, those of their set's first ``KNOWN_ROOTS`` roots that are smaller than the row's own."""
+    known = members.groupBy("set_key").agg(F.slice(F.sort_array(F.collect_list("root")), 1, KNOWN_ROOTS).alias("known"))
+    return members.join(known, "set_key").withColumn("earlier", F.filter("known", lambda r: r < F.col("root"))).drop("known")
+
+
+def search_trees(members: DataFrame, percent: int, closest: bool = False) -> DataFrame:
+    """Candidate pairs ``a`` and ``b`` among ``root``, its ``n`` members, ``set_key``, ``size``, ``component`` and ``bitmap``.
 
-    Similar documents meet below many roots. Roots with the same first member are searched by the same task as far as
-    its size allows, so that most repeats of a pair are dropped before pairs are shuffled.
+    Similar documents meet below many roots. A pair is given below the first one that both sides know, so hardly any
+    is repeated. With ``closest``, each component gets its most similar candidate only: no more pairs than components.
     """
-    place = ["first", "root", "meeting"]
+    place = ["root", "meeting"]
+    columns = ["a", "b", "component", "shared"]
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for rows in _runs(batches, place):
-            side = rows.column("side").to_numpy()
+            side, root = rows.column("side").to_numpy(), rows.column("root")[0].as_py()
             words = int(np.diff(rows.column("bitmap").offsets.to_numpy()).min())
             left = Node(rows.filter(pa.array(side & 1 > 0)), words)
             right = left if side[0] == 3 else Node(rows.filter(pa.array(side & 2 > 0)), words)
-            for a, b in search(left, right, percent):
-                found.append(np.stack([np.minimum(a, b), np.maximum(a, b)], 1))
-                size += len(a)
-            if size > COMBINED_PAIRS:
-                found = [_distinct(found)]
-                size = len(found[0])
-                if size > COMBINED_PAIRS // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(found[0][:, i]) for i in (0, 1)], ["a", "b"])
+            for pairs in search(left, right, root, percent):
+                found.append(closest_of_each(pairs) if closest else pairs)
+                size += len(found[-1])
+                if size > COMBINED_PAIRS:
+                    yield from given(found)
                     found, size = [], 0
         if size:
-            pairs = _distinct(found)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, i]) for i in (0, 1)], ["a", "b"])
+            yield from given(found)
 
-    rows = node_meetings(members, percent).repartitionByRange(*place).sortWithinPartitions(*place)
-    return rows.mapInArrow(descend, "a long, b long").distinct()
+    def given(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        pairs = np.concatenate(found)
+        pairs = closest_of_each(pairs) if closest else pairs[pairs[:, 0] != pairs[:, 1]]
+        low, high = np.minimum(pairs[:, 0], pairs[:, 1]), np.maximum(pairs[:, 0], pairs[:, 1])
+        rows = np.unique(np.stack([low, high, pairs[:, 2] if closest else low, pairs[:, 4]], 1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in range(4)], columns)
 
-
-def _distinct(pairs: list[np.ndarray]) -> np.ndarray:
-    """The different rows of arrays of two columns."""
-    rows = np.concatenate(pairs)
-    rows = rows[np.lexsort([rows[:, 1], rows[:, 0]])]
-    return rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(1)])]
+    rows = node_meetings(with_earlier_roots(members), percent).repartitionByRange(*place).sortWithinPartitions(*place)
+    pairs = rows.mapInArrow(descend, "a long, b long, component long, shared long")
+    if closest:
+        pairs = pairs.groupBy("component").agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("pair")).select("pair.*")
+    return pairs.select("a", "b").distinct()
 
 
 def _runs(batches: Iterator[pa.RecordBatch], place: list[str]) -> Iterator[pa.RecordBatch]:
@@ -314,6 +346,20 @@ def in_groups(roots: DataFrame, groups: DataFrame | None) -> DataFrame:
     return joined.select("root", "set_key", F.coalesce("component", "set_key").alias("component"))
 
 
+def open_members(roots: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``root``, ``set_key`` and ``component`` of the roots whose sets are not all in one component yet."""
+    members = in_groups(roots, groups)
+    spread = members.groupBy("root").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return stored(members.join(broadcast_if_small(stored(spread.select("root"), "open-roots"), BROADCAST_ROWS), "root").distinct(), "tree-members")
+
+
+def searched_members(members: DataFrame) -> DataFrame:
+    """``members`` with their root's number ``n`` of them; of roots with the same members one is enough."""
+    prints = members.groupBy("root").agg(F.count("*").alias("n"), F.min("set_key").alias("first"), F.sum(F.xxhash64("set_key") % 4_294_967_291).alias("x"), F.sum(F.xxhash64("set_key", F.lit(1)) % 4_294_967_279).alias("y"))
+    searched = stored(prints.groupBy("n", "first", "x", "y").agg(F.min("root").alias("root")).select("root", "n"), "searched-roots")
+    return members.join(broadcast_if_small(searched, BROADCAST_ROWS), "root")
+
+
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach, per row of ``docs``.
 
@@ -335,16 +381,15 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         links = stored(found if links is None else links.unionByName(found), "links")
         groups = connected_components(links)
 
-    members = in_groups(roots, groups)
-    spread = members.groupBy("root").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = stored(members.join(broadcast_if_small(stored(spread.select("root"), "open-roots"), BROADCAST_ROWS), "root").distinct(), "tree-members")
-    # of roots with the same members one is enough
-    prints = members.groupBy("root").agg(F.count("*").alias("n"), F.min("set_key").alias("first"), F.sum(F.xxhash64("set_key") % 4_294_967_291).alias("x"), F.sum(F.xxhash64("set_key", F.lit(1)) % 4_294_967_279).alias("y"))
-    searched = stored(prints.groupBy("n", "first", "x", "y").agg(F.min("root").alias("root")).select("root", "n", "first"), "searched-roots")
     coarse = marks.select("set_key", "size", F.when(F.size("bitmap") >= 32, _half(_half(F.col("bitmap")))).otherwise(F.col("bitmap")).alias("bitmap"))
-    inside = members.join(broadcast_if_small(searched, BROADCAST_ROWS), "root").join(coarse, "set_key")
-    more = linked(possible(stored(search_trees(inside, percent), "pairs"), marks, percent), docs, marks, percent)
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
+    for closest in (True, False):
+        # components only grow, so roots that are settled stay so
+        members = open_members(roots, groups)
+        roots = members.select("root", "set_key")
+        pairs = stored(search_trees(searched_members(members).join(coarse, "set_key"), percent, closest), "pairs")
+        links = stored(links.unionByName(linked(possible(pairs, marks, percent), docs, marks, percent)), "links")
+        groups = connected_components(links)
+    groups = groups.withColumnRenamed("node", "set_key")
 
     ids = sets.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = ids.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shiftlens.llm import signature_tree
@@ -48,3 +49,24 @@ def test_frequent_shingles_equal_a_count():
     assert 0 < len(want) < len(found)
     assert signature_tree._frequent(values).tolist() == want.tolist()
     assert signature_tree._frequent(values[:3]).tolist() == []
+
+
+def test_candidates_do_not_grow_with_the_square_of_a_group(spark):
+    """Sets that meet below many roots give one pair each at first, and then every pair once, not once a root."""
+    sets, roots = 40, 12
+    members = spark.createDataFrame([(root, sets, key, 100, key, [255] * 8) for root in range(roots) for key in range(sets)],
+                                    "root long, n long, set_key long, size long, component long, bitmap array<long>").repartition(roots, "root")
+    closest = signature_tree.search_trees(members, 80, closest=True).collect()
+    assert len(closest) <= sets and {key for pair in closest for key in pair} == set(range(sets))
+    every = signature_tree.search_trees(members, 80).collect()
+    assert sorted((r.a, r.b) for r in every) == [(a, b) for a in range(sets) for b in range(a + 1, sets)]
+
+
+def test_a_pair_is_found_below_its_first_root_only():
+    rows = lambda root, earlier: pa.RecordBatch.from_pydict({"root": [root] * 3, "set_key": [1, 2, 3], "size": [100] * 3, "component": [1, 2, 3],
+                                                             "bitmap": [[255] * 8] * 3, "earlier": pa.array(earlier, pa.list_(pa.int64()))})
+    found = []
+    for root, earlier in [(4, [[], [], []]), (7, [[4], [4], [5]])]:
+        node = signature_tree.Node(rows(root, earlier), 8)
+        found.append({tuple(sorted(p[:2].tolist())) for pairs in signature_tree.search(node, node, root, 80) for p in pairs})
+    assert found == [{(1, 2), (1, 3), (2, 3)}, {(1, 3), (2, 3)}]
