@@ -8,9 +8,12 @@ import sys
 import types
 from array import array
 from collections.abc import Callable
+from threading import Timer
 
 #: Distinct words kept per Python worker, to bound its memory; frequent words come early.
-MAX_WORDS = 600_000
+MAX_WORDS = 300_000
+#: Seconds that they are kept after the last task that encoded texts began.
+KEPT_SECONDS = 60.0
 
 #: Marks the first piece of a text. A lone surrogate is in no text that Spark holds.
 FIRST = "\ud800"
@@ -101,9 +104,19 @@ class WordEncoder:
 
 
 def _tables(path: str) -> tuple[dict[str, bytes], dict[str, bytes]]:
-    """Word tables of this process: Spark reuses Python workers, so later tasks find them filled."""
-    shared = sys.modules.setdefault("_encoded_words", types.ModuleType("_encoded_words"))
-    return shared.__dict__.setdefault(path, ({}, {}))
+    """Word tables of this process: Spark reuses Python workers, so later tasks find them filled.
+
+    Work of another kind in the same worker gets their memory back after a while; a task that still uses them keeps its own.
+    """
+    shared = sys.modules.setdefault("_encoded_words", types.ModuleType("_encoded_words")).__dict__
+    known, parts, timer = shared.get(path, ({}, {}, None))
+    if timer:
+        timer.cancel()
+    timer = Timer(KEPT_SECONDS, shared.pop, (path, None))
+    timer.daemon = True
+    shared[path] = known, parts, timer
+    timer.start()
+    return known, parts
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -30,8 +30,9 @@ CONFIDENT = 0.6
 #: The share from which even a short word, or one without digits, is taken for an identifier.
 SURE = 0.8
 ROUNDS = 3
-#: Slots of the table that picks out possible patterns while contexts are counted.
+#: Slots of the table that picks out possible patterns while contexts are counted, and different contexts whose counts a task holds.
 SLOTS = 1 << 20
+HELD_COUNTS = 200_000
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -115,15 +116,19 @@ def count_contexts(docs: DataFrame, slots: np.ndarray) -> DataFrame:
         wanted = np.zeros(SLOTS, bool)
         wanted[slots] = True
         wanted = wanted.tolist()
+        counts: dict[str, int] = {}
+        summed = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["pattern", "total"])
         for batch in batches:
-            counts: dict[str, int] = {}
             for text in batch.column("text"):
                 words = ["\n", *WORD.findall((text.as_py() or "").lower())]
                 for k in range(1, WORDS + 1):
                     for context in map(" ".join, zip(*(words[i : len(words) - k + i] for i in range(k)))):
                         if wanted[zlib.crc32(context.encode()) % SLOTS]:
                             counts[context] = counts.get(context, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["pattern", "total"])
+                if len(counts) >= HELD_COUNTS:
+                    yield summed()
+                    counts.clear()
+        yield summed()
 
     return docs.select("text").mapInArrow(count, "pattern string, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
 
