@@ -39,3 +39,8 @@ def test_more_rows_are_dealt_over_more_tasks(spark, monkeypatch):
     assert latest.rdd.getNumPartitions() == 30
     labels = spark.range(300).selectExpr("concat('s', id) AS student_id", "id AS y")
     assert "hashpartitioning(student_id" in latest.join(labels.hint("merge"), "student_id")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_three_million_rows_take_twelve_tasks(spark):
+    store = spark.range(3_000_000).selectExpr("'a' AS run", "'train' AS split", "concat('s', id) AS student_id", "0 AS fold", "1.0D AS pred", "timestamp_ntz'2024-01-01' AS written_at")
+    assert store_io.latest_writes(store).rdd.getNumPartitions() == 12
